@@ -1,0 +1,29 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Largest row count broadcast on purpose; larger sides are left to the
+# planner, whose adaptive execution still broadcasts a side measured small.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the
+    side is large.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    log.info("not broadcasting a side with more than %d rows", max_rows)
+    return df
