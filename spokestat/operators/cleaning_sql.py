@@ -51,10 +51,14 @@ def layout_number_sql(v: str) -> str:
     return f"CASE {whens} END"
 
 
-def _tok(c: str) -> str:
+def token_null_sql(c: str) -> str:
+    """SQL giving ``c``, or null when it is a missing-value token."""
     return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
 
 
+_tok = token_null_sql
+
+
 _STRING_TRIP_COLUMNS = ("ride_id", "rideable_type", "start_station_name", "start_station_id",
                         "end_station_name", "end_station_id", "member_casual")
 
