@@ -78,6 +78,11 @@ def start_live_scoring(spark: SparkSession, source_dir: str, scored_path: str, r
                         .option("checkpointLocation", f"{checkpoint_root}/console")
                         .outputMode("append"), trigger, "10 seconds").start()
 
+    if trigger and trigger.get("availableNow"):
+        # Run to completion: the views must start after the scored table is written.
+        for q in (scoring, rejects, echo):
+            if q is not None:
+                q.awaitTermination()
     scored_stream = spark.readStream.schema(scored.schema).parquet(scored_path)
     station = _trigger(live_station_summary(scored_stream).writeStream.format("memory")
                        .queryName(STATION_VIEW).outputMode("complete")

@@ -8,9 +8,10 @@ from spokestat.operators import (
     cleaning_sql, demand_sql, predictions_sql, quality_sql, routes_sql, stations_sql, summaries_sql,
     usage_sql,
 )
-from spokestat.plans import ingest_sql
+from spokestat.plans import ingest_sql, live
 from spokestat.plans import queries as q
 from spokestat.sources import csv_lines_sql
+from spokestat.streaming import live_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -75,3 +76,28 @@ ODD_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 def test_matches_sql_on_odd_rows(spark, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, ODD_DIR), sql, ODD_DIR)
+
+
+LIVE_CASES = {
+    "stream_features": (live.stream_features, live_sql.STREAM_FEATURES_SQL),
+    "stream_rejects": (live.stream_rejects, live_sql.STREAM_REJECTS_SQL),
+    "stream_station_summary": (live.stream_station_summary, live_sql.STREAM_STATION_SUMMARY_SQL),
+    "stream_accuracy_windows": (live.stream_accuracy_windows, live_sql.STREAM_ACCURACY_WINDOWS_SQL),
+    "live_top_stations": (live.live_top_stations, live_sql.LIVE_TOP_STATIONS_SQL),
+    "live_recent_accuracy": (live.live_recent_accuracy, live_sql.LIVE_RECENT_ACCURACY_SQL),
+    "stream_late_rows": (live.stream_late_rows, live_sql.STREAM_LATE_ROWS_SQL),
+    "stream_event_time_windows": (live.stream_event_time_windows, live_sql.STREAM_EVENT_TIME_WINDOWS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LIVE_CASES))
+def test_live_matches_sql(spark, small_dir, name):
+    query, sql = LIVE_CASES[name]
+    assert_same_rows(query(spark, small_dir), sql, small_dir)
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="no odd-rows tables")
+@pytest.mark.parametrize("name", sorted(LIVE_CASES))
+def test_live_matches_sql_on_odd_rows(spark, name):
+    query, sql = LIVE_CASES[name]
+    assert_same_rows(query(spark, ODD_DIR), sql, ODD_DIR)
