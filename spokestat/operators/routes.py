@@ -50,12 +50,20 @@ def peak_hour_by_station(trips: DataFrame) -> DataFrame:
                           (F.col("b.n") / F.col("total")).alias("share")))
 
 
-def distinct_routes_approx(trips: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct destinations per start station and month (HyperLogLog++)."""
+def distinct_routes_approx(trips: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct destinations per start station and month.
+
+    Uses the DataSketches HyperLogLog sketch: a group with few distinct
+    values is held as an exact list of hashed coupons, and only large groups
+    switch to 2^k registers (about 0.8% relative standard error at k = 14),
+    so small stations are counted exactly and no group holds more than a few
+    kilobytes of state.  The sketches merge map-side before the shuffle.
+    """
+    sketch = F.hll_sketch_agg("end_station_id", lg_config_k)
     return (trips.groupBy(F.col("start_station_id").alias("station_id"),
                           F.year("started_at").alias("year"), F.month("started_at").alias("month"))
                  .agg(F.count(F.lit(1)).alias("trips"),
-                      F.approx_count_distinct("end_station_id", rsd).alias("_d"))
+                      F.hll_sketch_estimate(sketch).alias("_d"))
                  .select("station_id", "year", "month", "trips",
                          F.least(F.col("_d"), F.col("trips")).alias("destinations")))
 
