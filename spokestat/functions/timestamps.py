@@ -32,6 +32,23 @@ TIME_LAYOUTS: tuple[str, ...] = (
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]",
 )
 
+# Shape of text each layout can possibly read (digits of any width, the
+# layout's separators).  A layout's parser is only tried on text of its
+# shape: a failed parse raises and catches an exception inside Spark, which
+# costs far more than a regular-expression test.  Each shape accepts a
+# superset of what its pattern reads, so results are unchanged.
+LAYOUT_SHAPES: tuple[str, ...] = (
+    r"^\d+-\d+-\d+ \d+:\d+:\d+$",
+    r"^\d+-\d+-\d+ \d+:\d+:\d+\.\d+$",
+    r"^\d+-\d+-\d+ \d+:\d+$",
+    r"^\d+-\d+-\d+$",
+    r"^\d+/\d+/\d+ \d+:\d+:\d+$",
+    r"^\d+/\d+/\d+ \d+:\d+$",
+    r"^\d+/\d+/\d+ \d+:\d+:\d+$",
+    r"^\d+/\d+/\d+ \d+:\d+$",
+    r"^\d+-\d+-\d+[Tt]\d+:\d+:\d+(\.\d+)?$",
+)
+
 # The stream scorer's stricter reading: zero-padded date, optional
 # space- or 'T'-separated HH:mm, optional :ss and a fraction of up to 6 digits.
 ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
@@ -54,18 +71,31 @@ def _try_parse(c: Column, pattern: str) -> Column:
     return F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz")
 
 
-def parse_mixed_time(col: Column | str, layouts: Sequence[str] = TIME_LAYOUTS) -> Column:
-    """Wall-clock time of the first layout that reads ``col``, else null."""
-    c = _col(col)
-    return F.coalesce(*[_try_parse(c, p) for p in layouts])
+def _attempts(c: Column, layouts: Sequence[str], shapes: Sequence[str] | None) -> list[Column]:
+    if shapes is None:
+        shapes = LAYOUT_SHAPES if tuple(layouts) == TIME_LAYOUTS else (None,) * len(layouts)
+    return [_try_parse(c, p) if shape is None else F.when(c.rlike(shape), _try_parse(c, p))
+            for p, shape in zip(layouts, shapes)]
+
 
+def parse_mixed_time(col: Column | str, layouts: Sequence[str] = TIME_LAYOUTS,
+                     shapes: Sequence[str] | None = None) -> Column:
+    """Wall-clock time of the first layout that reads ``col``, else null.
 
-def layout_number(col: Column | str, layouts: Sequence[str] = TIME_LAYOUTS) -> Column:
+    ``shapes`` are optional regular expressions, one per layout, that any
+    text the layout reads must match; they default to ``LAYOUT_SHAPES`` for
+    the standard layouts.
+    """
+    return F.coalesce(*_attempts(_col(col), layouts, shapes))
+
+
+def layout_number(col: Column | str, layouts: Sequence[str] = TIME_LAYOUTS,
+                  shapes: Sequence[str] | None = None) -> Column:
     """1-based index of the first layout that reads ``col``, else null."""
-    c = _col(col)
+    attempts = _attempts(_col(col), layouts, shapes)
     expr = F.lit(None).cast("int")
-    for i in range(len(layouts), 0, -1):
-        expr = F.when(_try_parse(c, layouts[i - 1]).isNotNull(), F.lit(i)).otherwise(expr)
+    for i in range(len(attempts), 0, -1):
+        expr = F.when(attempts[i - 1].isNotNull(), F.lit(i)).otherwise(expr)
     return expr
 
 

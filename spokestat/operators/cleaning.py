@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokestat.functions.features import duration_minutes_exact, weekday_name
 from spokestat.functions.missing import null_missing_tokens
+from spokestat.functions.once import with_columns_once
 from spokestat.functions.timestamps import layout_number, parse_mixed_time
 from spokestat.operators.ordering import nulls_last, pick_first
 from spokestat.schemas import CLEAN_COLUMNS, TRIP_COLUMNS, TRIP_STRING_COLUMNS
@@ -20,9 +21,9 @@ REQUIRED_COLUMNS = ("ride_id", "started_at", "ended_at", "start_station_id", "en
 
 
 def parse_trip_times(df: DataFrame) -> DataFrame:
-    """Null out missing-value tokens and read both time columns."""
+    """Null out missing-value tokens and read both time columns (each parsed once)."""
     tokens_cleared = null_missing_tokens(df, [c for c in TRIP_STRING_COLUMNS if c in df.columns])
-    return tokens_cleared.withColumns({
+    return with_columns_once(tokens_cleared, {
         "started_at": parse_mixed_time("started_at"),
         "ended_at": parse_mixed_time("ended_at"),
     })

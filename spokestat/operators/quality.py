@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokestat.functions.features import duration_minutes_exact
 from spokestat.functions.missing import null_if_missing
+from spokestat.functions.once import with_columns_once
 from spokestat.functions.timestamps import parse_mixed_time
 from spokestat.schemas import COORDINATE_COLUMNS, LENGTH_LIMITS, TRIP_COLUMNS
 
@@ -26,10 +27,8 @@ def with_rule_flags(raw: DataFrame) -> DataFrame:
     """Add the cleaner's per-row checks as columns, keeping every raw row."""
     start = parse_mixed_time(null_if_missing("started_at"))
     end = parse_mixed_time(null_if_missing("ended_at"))
-    flagged = raw.withColumns({
+    flagged = with_columns_once(raw, {"_start": start, "_end": end}).withColumns({
         "_ride_id": null_if_missing("ride_id"),
-        "_start": start,
-        "_end": end,
         "_start_station": null_if_missing("start_station_id"),
         "_end_station": null_if_missing("end_station_id"),
     })

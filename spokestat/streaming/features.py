@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokestat.functions.features import (
     duration_minutes_whole_seconds, trip_distance_km, weekday_number,
 )
+from spokestat.functions.once import with_columns_once
 from spokestat.functions.timestamps import parse_iso_time
 from spokestat.schemas import TRIP_COLUMNS
 
@@ -26,7 +27,7 @@ def stream_features(live: DataFrame, clock: str = "arrived_at") -> DataFrame:
     """
     stamped = live.withColumn("processing_timestamp",
                               F.col(clock) if clock else F.current_timestamp())
-    parsed = stamped.withColumns({
+    parsed = with_columns_once(stamped, {
         "started_at_ts": parse_iso_time("started_at"),
         "ended_at_ts": parse_iso_time("ended_at"),
     })
