@@ -7,14 +7,14 @@ and calendar fields.  It works on batch and streaming frames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.functions.features import duration_minutes_exact, weekday_name
 from spokestat.functions.missing import null_missing_tokens
 from spokestat.functions.once import with_columns_once
 from spokestat.functions.timestamps import layout_number, parse_mixed_time
-from spokestat.operators.ordering import nulls_last, pick_first
+from spokestat.operators.ordering import nulls_last
 from spokestat.schemas import CLEAN_COLUMNS, TRIP_COLUMNS, TRIP_STRING_COLUMNS
 
 REQUIRED_COLUMNS = ("ride_id", "started_at", "ended_at", "start_station_id", "end_station_id")
@@ -69,10 +69,16 @@ def dedup_order(columns=CLEAN_COLUMNS):
 def deduplicate_trips(cleaned: DataFrame) -> DataFrame:
     """One cleaned row per ride_id: the earliest start, ties broken deterministically.
 
-    Implemented as a keyed ``min`` aggregate, so repeats are combined map-side
-    before the shuffle on ride_id.
+    Exact copies are removed first by a hash aggregate over all columns,
+    which Spark combines map-side, so a row delivered many times never
+    reaches one task as many rows.  The few distinct versions of each ride
+    are then ranked in a window partitioned by ride_id.
     """
-    return pick_first(cleaned, ["ride_id"], dedup_order(), CLEAN_COLUMNS)
+    by_ride = Window.partitionBy("ride_id").orderBy(*dedup_order())
+    return (cleaned.select(*CLEAN_COLUMNS).dropDuplicates()
+                   .withColumn("_rank", F.row_number().over(by_ride))
+                   .where(F.col("_rank") == 1)
+                   .drop("_rank"))
 
 
 def timestamp_layouts(raw: DataFrame) -> DataFrame:

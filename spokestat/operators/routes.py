@@ -68,8 +68,12 @@ def distinct_routes_approx(trips: DataFrame, lg_config_k: int = 14) -> DataFrame
                          F.least(F.col("_d"), F.col("trips")).alias("destinations")))
 
 
-def duration_quantiles_approx(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 duration per start station (rank error 1/accuracy)."""
+def duration_quantiles_approx(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate p50, p90 and p99 duration per start station.
+
+    Greenwald-Khanna summaries merged map-side; the rank error is at most
+    1/accuracy of the station's trips (0.1% by default).
+    """
     q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9, 0.99], accuracy)
     return (trips.groupBy(F.col("start_station_id").alias("station_id"))
                  .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
