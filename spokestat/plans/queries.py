@@ -251,3 +251,25 @@ def seasonal_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rideable_mix_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return usage.rideable_mix_monthly(_dedup(spark, sf_dir))
+
+
+# Learned demand and availability -------------------------------------------------
+
+def demand_model_training(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the station demand model, save it, and report its error by split."""
+    from spokestat.ml.demand_model import demand_examples, fit_demand_model
+    from spokestat.session import run_dir, shared_dir
+
+    shared_dir(spark)  # checkpoints go to the session's shared folder
+    daily = demand.daily_station_departures(_dedup(spark, sf_dir))
+    examples = demand_examples(daily, read_table(spark, sf_dir, "bike_stations"))
+    model, metrics = fit_demand_model(examples)
+    model.write().overwrite().save(model_path or run_dir(spark, "demand-model"))
+    return metrics
+
+
+def bike_availability_forecast(spark: SparkSession, sf_dir: str,
+                               origin: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    from spokestat.operators.availability import bike_availability_forecast as forecast
+
+    return forecast(_dedup(spark, sf_dir), read_table(spark, sf_dir, "bike_stations"), origin)
