@@ -85,14 +85,17 @@ def forecast_backtest(daily: DataFrame, first_origin: dt.date = dt.date(2026, 1,
     if horizon > 7:
         raise ValueError("the backtest supports horizons of at most 7 days")
     n_origins = (last_origin - first_origin).days // every + 1
-    origins = [first_origin + dt.timedelta(days=every * i) for i in range(n_origins)]
     per_station = Window.partitionBy("station_id").orderBy("date")
     lags = [F.lag("departures", 7 * j).over(per_station) for j in range(1, k + 1)]
     hist = daily.select("station_id", "date", "departures", F.array(*lags).alias("lags"))
-    # Each target may be covered by several origins; count it once per origin.
-    origin_offsets = F.array(*[F.lit(o) for o in origins])
-    with_origin = hist.select("*", F.explode(origin_offsets).alias("origin")).where(
-        (F.datediff("date", "origin") >= 1) & (F.datediff("date", "origin") <= horizon))
+    # Origins covering target t are first + every·i with 1 <= t - origin <= horizon:
+    # i runs from ceil((t - horizon - first) / every) to floor((t - 1 - first) / every),
+    # clipped to the origin list, so each target yields about one row.
+    offset = F.datediff("date", F.lit(first_origin))
+    i_lo = F.greatest(F.lit(0), F.ceil((offset - F.lit(horizon)) / F.lit(every)).cast("int"))
+    i_hi = F.least(F.lit(n_origins - 1), F.floor((offset - F.lit(1)) / F.lit(every)).cast("int"))
+    with_origin = (hist.where(i_lo <= i_hi)
+                       .select("*", F.explode(F.sequence(i_lo, i_hi)).alias("origin_index")))
     vals = F.filter("lags", lambda x: x.isNotNull())
     m = F.size(vals)
     mu = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / m

@@ -23,6 +23,18 @@ SESSION_SETTINGS = {
 }
 
 
+# Suggested additions for a large cluster (pass as ``extra`` to build_session):
+# many shuffle partitions that adaptive execution coalesces to ~256 MB each,
+# 256 MB scan splits, and RocksDB state stores so streaming state lives off-heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "spokestat", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
