@@ -113,7 +113,10 @@ def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, c
     try:
         write_cleaned_copies(cleaned, cleaned_dir)
         create_trip_table(spark, warehouse_path)
-        (length_quarantine(cleaned).write.mode("append").parquet(quarantine_dir))
+        # Keyed by load day and replaced as a unit, so a retried load does not double it.
+        (length_quarantine(cleaned).withColumn("load_date", F.to_date(F.lit(load_time)))
+            .write.option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
+            .mode("overwrite").parquet(quarantine_dir))
         warehouse = read_trip_table(spark, warehouse_path)
         fresh = (deduplicate_trips(cleaned)
                  .join(warehouse.select("ride_id"), "ride_id", "left_anti")

@@ -33,15 +33,16 @@ def model_for(spark: SparkSession, sf_dir: str) -> str:
     """Path of a model trained on ``sf_dir``'s warehouse trips in this session."""
     key = (id(spark), sf_dir)
     if key not in _trained:
-        path = run_dir(spark, "duration-model")
+        path = f"{run_dir(spark, 'models')}/{DEFAULT_VERSION}"
         train_and_save(read_table(spark, sf_dir, "bike_trips"), path)
         _trained[key] = path
     return _trained[key]
 
 
-def train_duration_model(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train on the warehouse trips, save the model, return per-split error."""
-    path = model_path or run_dir(spark, "duration-model")
+def train_duration_model(spark: SparkSession, sf_dir: str, model_path: str | None = None,
+                         model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Train on the warehouse trips, save the model under its version, return per-split error."""
+    path = model_path or f"{run_dir(spark, 'models')}/{model_version}"
     metrics = train_and_save(read_table(spark, sf_dir, "bike_trips"), path)
     _trained[(id(spark), sf_dir)] = path
     return metrics

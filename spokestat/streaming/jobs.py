@@ -45,6 +45,13 @@ class LiveScoringQueries:
         for q in (self.station_summary, self.accuracy):
             q.processAllAvailable()
 
+    def await_any_termination(self, spark: SparkSession) -> None:
+        """Block until any of the queries ends (or fails), then stop the rest."""
+        try:
+            spark.streams.awaitAnyTermination()
+        finally:
+            self.stop()
+
     def stop(self) -> None:
         for q in self.all():
             q.stop()
@@ -93,3 +100,30 @@ def start_live_scoring(spark: SparkSession, source_dir: str, scored_path: str, r
                         .option("checkpointLocation", f"{checkpoint_root}/{ACCURACY_VIEW}"),
                         trigger, "30 seconds").start()
     return LiveScoringQueries(scoring, rejects, station, accuracy, echo)
+
+
+def start_event_time_windows(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
+                             file_name_prefix: str = "", trigger: dict | None = None) -> StreamingQuery:
+    """Departures per station in 15-minute start-time windows, written once each window closes.
+
+    Append mode emits a window to the Parquet sink when the watermark (latest
+    start seen minus 2 hours) passes its end, and Spark then drops its state.
+    """
+    from spokestat.streaming.event_time import event_time_windows_stream
+
+    featured = stream_features(live_trip_stream(spark, source_dir, 1, file_name_prefix))
+    return _trigger(event_time_windows_stream(featured).writeStream.format("parquet")
+                    .option("path", out_path).option("checkpointLocation", checkpoint)
+                    .outputMode("append"), trigger, "30 seconds").start()
+
+
+def start_stream_dedup(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
+                       delay_minutes: float = 60.0, file_name_prefix: str = "",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Live rows without resent copies, appended to a Parquet table."""
+    from spokestat.streaming.dedup import dedup_stream
+
+    live = live_trip_stream(spark, source_dir, 1, file_name_prefix)
+    return _trigger(dedup_stream(live, delay_minutes).writeStream.format("parquet")
+                    .option("path", out_path).option("checkpointLocation", checkpoint)
+                    .outputMode("append"), trigger, "30 seconds").start()

@@ -166,6 +166,24 @@ def test_event_time_windows_stream_equals_batch(spark, live_dir, scratch):
     assert all(k[1].hour != 7 for k in expected)
 
 
+def test_closed_windows_are_written_once(spark, live_dir, scratch):
+    from spokestat.streaming.jobs import start_event_time_windows
+
+    out = os.path.join(scratch, "windows")
+    q = start_event_time_windows(spark, live_dir, out, os.path.join(scratch, "ck-win"), "live/",
+                                 trigger={"availableNow": True})
+    q.awaitTermination()
+    written = {(r.start_station_id, r.window.start): (r.departures, r.member_departures)
+               for r in spark.read.parquet(out).collect()}
+    final = {(r.start_station_id, r.window.start): (r.departures, r.member_departures)
+             for r in event_time.event_time_windows(stream_features(_batch_read(spark, live_dir))).collect()}
+    # Every written window is final and written once; only windows still open are missing.
+    assert written and all(final[k] == v for k, v in written.items())
+    assert spark.read.parquet(out).count() == len(written)
+    latest_start = max(k[1] for k in final)
+    assert all(k[1] + dt.timedelta(minutes=15) <= latest_start for k in written)
+
+
 def test_stream_ingest_appends_each_new_ride_once(spark, live_dir, scratch):
     warehouse = os.path.join(scratch, "warehouse")
     q = ingest.start_stream_ingest(spark, live_trip_stream(spark, live_dir, 1, "live/"), warehouse,
