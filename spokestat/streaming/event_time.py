@@ -5,7 +5,7 @@ is the latest start seen in earlier files minus 2 hours; a row whose window
 ends at or before it is late and dropped, and state for closed windows is
 released.  In a stream with one file per trigger this is exactly Spark's
 ``withWatermark`` + windowed aggregation; the batch form recomputes the
-same watermark per file from running maxima over the (small) per-file table.
+same watermark per file from running maxima over the per-file table.
 """
 
 from __future__ import annotations
@@ -30,13 +30,23 @@ def event_time_windows_stream(featured_stream: DataFrame, window: str = "15 minu
 
 def event_time_windows(featured: DataFrame, window_minutes: int = 15, delay_minutes: int = 120) -> DataFrame:
     """Batch form: the final state after every file has been processed in arrival order."""
-    per_file = featured.groupBy("file_name").agg(F.max("processing_timestamp").alias("arrived_at"),
-                                                 F.max("started_at_ts").alias("max_start"))
-    # One row per file: the running maximum over earlier files is a small sequential scan.
-    earlier = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_file.select("file_name",
-                            (F.max("max_start").over(earlier)
-                             - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
+    per_file = (featured.groupBy("file_name")
+                        .agg(F.max("processing_timestamp").alias("arrived_at"),
+                             F.max("started_at_ts").alias("max_start"))
+                        .withColumn("day", F.to_date("arrived_at")))
+    # Running maximum over earlier files in two levels: within each arrival day
+    # (a window partitioned by day), and over all earlier days (a prefix over
+    # the one-row-per-day table), so no window holds every file at once.
+    earlier_same_day = (Window.partitionBy("day").orderBy("arrived_at", "file_name")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = per_file.groupBy("day").agg(F.max("max_start").alias("day_max"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select("day", F.max("day_max").over(earlier_days).alias("prior_days_max"))
+    marks = (per_file.withColumn("same_day_max", F.max("max_start").over(earlier_same_day))
+                     .join(before_day, "day")
+                     .select("file_name",
+                             (F.greatest("same_day_max", "prior_days_max")
+                              - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark")))
     rows = (featured.where(F.col("started_at_ts").isNotNull())
                     .join(broadcast_if_small(marks), "file_name", "left")
                     .withColumn("_w", F.window("started_at_ts", f"{window_minutes} minutes"))
