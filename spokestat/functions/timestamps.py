@@ -6,7 +6,7 @@ text; impossible dates (30 February) match nothing.  An ambiguous date such as
 03/05/2025 therefore reads month first, and day first only when month first
 fails.  All parsing is done by built-in expressions, so it runs inside
 whole-stage code generation; ``coalesce`` stops at the first layout that
-matches, so the common layout costs one parse.
+matches, so the common layout costs one shape test and one cast.
 """
 
 from __future__ import annotations
@@ -49,16 +49,26 @@ LAYOUT_SHAPES: tuple[str, ...] = (
     r"^\d+-\d+-\d+[Tt]\d+:\d+:\d+(\.\d+)?$",
 )
 
+# Text on which a plain cast to timestamp_ntz reads exactly what the layout's
+# pattern reads (4-digit year, 1-2 digit fields, a fraction cut to
+# microseconds); the cast is about ten times cheaper than pattern parsing.
+# Other text of the layout's shape still goes through the pattern.  None:
+# no cast equivalent (the slash layouts).
+CAST_SHAPES: tuple[str | None, ...] = (
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,9}$",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}$",
+    r"^\d{4}-\d{1,2}-\d{1,2}$",
+    None,
+    None,
+    None,
+    None,
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$",
+)
+
 # The stream scorer's stricter reading: zero-padded date, optional
 # space- or 'T'-separated HH:mm, optional :ss and a fraction of up to 6 digits.
 ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
-ISO_TIME_LAYOUTS: tuple[str, ...] = (
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd HH:mm",
-    "yyyy-MM-dd'T'HH:mm",
-    "yyyy-MM-dd",
-)
 
 
 def _col(c: Column | str) -> Column:
@@ -71,11 +81,22 @@ def _try_parse(c: Column, pattern: str) -> Column:
     return F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz")
 
 
+def _attempt(c: Column, pattern: str, shape: str | None, cast_shape: str | None) -> Column:
+    parsed = _try_parse(c, pattern)
+    if shape is None:
+        return parsed
+    if cast_shape is None:
+        return F.when(c.rlike(shape), parsed)
+    return (F.when(c.rlike(cast_shape), c.try_cast("timestamp_ntz"))
+             .when(c.rlike(shape), parsed))
+
+
 def _attempts(c: Column, layouts: Sequence[str], shapes: Sequence[str] | None) -> list[Column]:
+    standard = tuple(layouts) == TIME_LAYOUTS
     if shapes is None:
-        shapes = LAYOUT_SHAPES if tuple(layouts) == TIME_LAYOUTS else (None,) * len(layouts)
-    return [_try_parse(c, p) if shape is None else F.when(c.rlike(shape), _try_parse(c, p))
-            for p, shape in zip(layouts, shapes)]
+        shapes = LAYOUT_SHAPES if standard else (None,) * len(layouts)
+    casts = CAST_SHAPES if standard else (None,) * len(layouts)
+    return [_attempt(c, p, shape, cast) for p, shape, cast in zip(layouts, shapes, casts)]
 
 
 def parse_mixed_time(col: Column | str, layouts: Sequence[str] = TIME_LAYOUTS,
@@ -103,8 +124,8 @@ def parse_iso_time(col: Column | str) -> Column:
     """The stream scorer's reading of a time text, as a UTC timestamp.
 
     Only zero-padded ``yyyy-MM-dd[( |T)HH:mm[:ss[.ffffff]]]`` is read; any
-    other text gives null, never an error.
+    other text gives null, never an error.  On text of that shape Spark's
+    cast reads exactly this, in the session time zone (UTC).
     """
     c = _col(col)
-    parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in ISO_TIME_LAYOUTS])
-    return F.when(c.rlike(ISO_TIME_REGEX), parsed)
+    return F.when(c.rlike(ISO_TIME_REGEX), c.try_cast("timestamp"))

@@ -89,3 +89,36 @@ def test_cleaner_adds_no_shuffle(spark):
     plan = clean_trips(_raw(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _random_time_texts(n=4000, seed=7):
+    import random
+
+    rnd = random.Random(seed)
+
+    def num(lo, hi, pad):
+        v = rnd.randint(lo, hi)
+        return f"{v:0{pad}d}" if rnd.random() < 0.7 else str(v)
+
+    out = []
+    for _ in range(n):
+        y, mo, d = num(1990, 2030, 4), num(0, 13, 2), num(0, 32, 2)
+        h, mi, s = num(0, 25, 2), num(0, 61, 2), num(0, 61, 2)
+        frac = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(1, 10)))
+        kind = rnd.randint(0, 9)
+        out.append([f"{y}-{mo}-{d} {h}:{mi}:{s}", f"{y}-{mo}-{d} {h}:{mi}:{s}.{frac}", f"{y}-{mo}-{d} {h}:{mi}",
+                    f"{y}-{mo}-{d}", f"{mo}/{d}/{y} {h}:{mi}:{s}", f"{d}/{mo}/{y} {h}:{mi}",
+                    f"{y}-{mo}-{d}T{h}:{mi}:{s}", f"{y}-{mo}-{d}t{h}:{mi}:{s}.{frac}",
+                    f"0{y}-{mo}-{d} {h}:{mi}:{s}", f" {y}-{mo}-{d}"][kind])
+    return out
+
+
+def test_fast_paths_read_exactly_what_the_patterns_read(spark):
+    from spokestat.functions.timestamps import TIME_LAYOUTS, parse_mixed_time
+
+    df = spark.createDataFrame([(v,) for v in _random_time_texts()], "v string")
+    patterns_only = F.coalesce(*[F.try_to_timestamp("v", F.lit(p)).cast("timestamp_ntz") for p in TIME_LAYOUTS])
+    diff = df.select("v", parse_mixed_time("v").alias("fast"), patterns_only.alias("slow")) \
+             .where(~F.col("fast").eqNullSafe(F.col("slow")))
+    assert diff.count() == 0, diff.take(5)
+    assert df.where(parse_mixed_time("v").isNotNull()).count() > 1000
