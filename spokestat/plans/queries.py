@@ -273,3 +273,29 @@ def bike_availability_forecast(spark: SparkSession, sf_dir: str,
     from spokestat.operators.availability import bike_availability_forecast as forecast
 
     return forecast(_dedup(spark, sf_dir), read_table(spark, sf_dir, "bike_stations"), origin)
+
+
+# Jobs that persist station and forecast tables ---------------------------------------
+
+def run_station_catalog_merge(spark: SparkSession, raw: DataFrame, catalog_root: str,
+                              merged_at: dt.datetime) -> DataFrame:
+    """Merge the trip-derived dimension into the published catalog, publish, and return it."""
+    from spokestat.sources.catalog import read_station_catalog, replace_station_catalog
+
+    catalog = read_station_catalog(spark, catalog_root)
+    dim = stations.station_dimension(cleaning.deduplicate_trips(cleaning.clean_trips(raw)), catalog)
+    merged = stations.station_dimension_merge(catalog, dim, merged_at)
+    version = replace_station_catalog(spark, merged, catalog_root)
+    return spark.read.parquet(version)
+
+
+def append_forecasts(forecasts: DataFrame, table_path: str) -> None:
+    """Append forecasts not yet in the table (by forecast_id and model_version)."""
+    from spokestat.sources.warehouse import table_exists
+
+    spark = forecasts.sparkSession
+    new = forecasts
+    if table_exists(spark, table_path):
+        existing = spark.read.parquet(table_path).select("forecast_id", "model_version")
+        new = forecasts.join(existing, ["forecast_id", "model_version"], "left_anti")
+    new.write.mode("append").parquet(table_path)

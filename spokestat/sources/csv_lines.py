@@ -86,3 +86,14 @@ def csv_line_rejects(lines: DataFrame) -> DataFrame:
     return (p.withColumn("reason", reason).where(F.col("reason").isNotNull())
              .select("file_name", "line_number", "reason",
                      F.size("fields").cast("int").alias("fields"), F.col("text").alias("line")))
+
+
+def load_csv_lines(lines: DataFrame, accepted_path: str, rejects_path: str) -> None:
+    """Write the parsed trip rows, and quarantine unreadable lines with their reason.
+
+    Both outputs are keyed by file name and replace only the files loaded, so
+    reloading a file does not duplicate its rows.
+    """
+    for df, path in ((csv_scan(lines), accepted_path), (csv_line_rejects(lines), rejects_path)):
+        (df.write.option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
+           .mode("overwrite").parquet(path))
