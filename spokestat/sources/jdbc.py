@@ -51,3 +51,25 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 def new_rides_only(df: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ride_id is not yet in ``existing`` (replay-safe appends)."""
     return df.join(existing.select("ride_id").where(F.col("ride_id").isNotNull()), "ride_id", "left_anti")
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str], model_version: str):
+    """A ``foreachBatch`` function appending stream predictions to a database table.
+
+    Before appending, each micro-batch is anti-joined with the rides the table
+    already holds for ``model_version`` (the filter runs in the database), so
+    a replayed batch after a restart appends nothing twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        try:
+            done = (spark.read.jdbc(url, table, properties=properties)
+                    .where(F.col("model_version") == model_version).select("ride_id"))
+            rows = new_rides_only(rows, done)
+        except Exception:  # the table does not exist yet: nothing was written before
+            pass
+        append_jdbc(rows, url, table, properties,
+                    column_types="ride_id VARCHAR(255), start_station_id VARCHAR(100), "
+                                 "end_station_id VARCHAR(100), model_version VARCHAR(50), writer VARCHAR(20)")
+    return write
