@@ -17,12 +17,12 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the
-    side is large.
+    Used for sides that are small by nature (the station catalog, one row per
+    file, one row per group); counting them is cheap.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
     log.info("not broadcasting a side with more than %d rows", max_rows)
