@@ -4,7 +4,7 @@ Each (station, date) row of the zero-filled departure history becomes a
 training example: departures on the same weekday 1 to 4 weeks earlier, the
 mean of the previous 7 days, weekday, month and the station's dock count.
 The lags are read with a window over one station's daily rows, whose length
-is the calendar, never the trip volume.  The model is judged on the last
+is the calendar, never the trip volume.  The model is evaluated on the last
 fifth of the calendar, against the weekday-mean forecast on the same rows.
 """
 

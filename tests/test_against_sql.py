@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with DuckDB SQL beside it returns the same rows as DuckDB over the same tables."""
 
 import os
 

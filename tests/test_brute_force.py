@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against direct Python computations.
+"""Queries without DuckDB SQL, checked against direct Python computations.
 
 The trips built here are made up for the tests.
 """
