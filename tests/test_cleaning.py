@@ -1,4 +1,4 @@
-"""The batch cleaner on hand-written edge rows."""
+"""The batch cleaner on hand-written edge rows (made up for the tests)."""
 
 import datetime as dt
 
