@@ -7,11 +7,14 @@ is appended unless the ride is already in the warehouse or a value breaks a
 length limit.
 
 The stream job processes each micro-batch with ``foreachBatch``: it picks the
-first row per ride in the batch, drops rides already seen (appended, or
-rejected earlier) by anti-joining the warehouse and a seen-rides table read
-fresh for every batch, and appends.  The warehouse itself is the durable
-record of seen rides, so no per-ride state grows inside the stream; a
-replayed batch finds its rides already present and appends nothing.
+first row per ride in the batch and drops rides already seen, appended or
+rejected earlier.  Seen rides are kept outside the stream, in a ride-id index
+partitioned by a hash bucket of the id (plus a table of rejected rides), so a
+batch reads only the buckets of its own rides instead of the whole
+warehouse, and no per-ride state grows inside the stream.  The index is
+brought up to date from the warehouse by id before each batch, so a batch
+replayed after a failure finds its rides already present and appends
+nothing.
 """
 
 from __future__ import annotations
@@ -56,19 +59,65 @@ def ingest_rows(live: DataFrame, warehouse: DataFrame) -> DataFrame:
     return with_new_ids(stamp(fresh, F.col("arrived_at")), max_id(warehouse)).select(*WAREHOUSE_COLUMNS)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse_path: str, seen_path: str) -> int:
+# Ride ids already loaded are kept in an index partitioned by a hash bucket of
+# the id, so a micro-batch reads only the buckets its own rides fall in.
+INDEX_BUCKETS = 1024
+
+
+def ride_bucket(col: str = "ride_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+INDEX_SCHEMA = "ride_id string, id bigint, bucket int"
+REJECTED_SCHEMA = "ride_id string, bucket int"
+
+
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else None
+
+
+def catch_up_index(spark: SparkSession, warehouse_path: str, index_path: str) -> int:
+    """Add warehouse rows newer than the index to it; return the warehouse's highest id.
+
+    Ids only grow, so the rows above the index's highest id are exactly those
+    appended since it was last brought up to date (even by a batch that
+    failed before updating the index).  The id filter is pushed into the
+    Parquet scan, where row-group statistics skip older files' data.
+    """
+    index = _read_if_present(spark, index_path, INDEX_SCHEMA)
+    high = (index.agg(F.max("id")).first()[0] if index is not None else None)
+    high = -1 if high is None else high
+    newer = read_trip_table(spark, warehouse_path).where(F.col("id") > F.lit(high))
+    fresh = newer.select("ride_id", "id", ride_bucket().alias("bucket"))
+    top = fresh.agg(F.max("id")).first()[0]
+    if top is not None:
+        fresh.write.partitionBy("bucket").mode("append").parquet(index_path)
+        high = top
+    return high
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse_path: str, index_path: str,
+                 rejected_path: str) -> int:
     """Append one micro-batch's new rides; return the count appended."""
-    warehouse = read_trip_table(spark, warehouse_path)
-    seen = warehouse.select("ride_id")
-    if table_exists(spark, seen_path):
-        seen = seen.unionByName(spark.read.parquet(seen_path).select("ride_id"))
-    first = candidates(batch).join(seen, "ride_id", "left_anti").persist()
+    high = catch_up_index(spark, warehouse_path, index_path)
+    first = candidates(batch).withColumn("bucket", ride_bucket()).persist()
     try:
-        first.where(~fits_limits()).select("ride_id").write.mode("append").parquet(seen_path)
-        rows = with_new_ids(stamp(first.where(fits_limits()), F.col("arrived_at")), max_id(warehouse))
+        buckets = [r[0] for r in first.select("bucket").distinct().collect()]
+        if not buckets:
+            return 0
+        seen = None
+        for path, schema in ((index_path, INDEX_SCHEMA), (rejected_path, REJECTED_SCHEMA)):
+            table = _read_if_present(spark, path, schema)
+            if table is not None:
+                ids = table.where(F.col("bucket").isin(buckets)).select("ride_id")
+                seen = ids if seen is None else seen.unionByName(ids)
+        fresh = first if seen is None else first.join(seen, "ride_id", "left_anti")
+        (fresh.where(~fits_limits()).select("ride_id", "bucket")
+              .write.partitionBy("bucket").mode("append").parquet(rejected_path))
+        rows = with_new_ids(stamp(fresh.where(fits_limits()), F.col("arrived_at")), high)
         # The ids depend on the table being appended to, so stage the batch first.
         staged = f"{warehouse_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
+        rows.select(*WAREHOUSE_COLUMNS).write.parquet(staged)
         return append_trips(spark.read.parquet(staged), warehouse_path)
     finally:
         first.unpersist()
@@ -78,10 +127,11 @@ def start_stream_ingest(spark: SparkSession, live_stream: DataFrame, warehouse_p
                         checkpoint: str, trigger: dict | None = None):
     """Start the ingest query; returns the ``StreamingQuery``."""
     create_trip_table(spark, warehouse_path)
-    seen_path = f"{warehouse_path.rstrip('/')}_rejected_rides"
+    index_path = f"{warehouse_path.rstrip('/')}_ride_index"
+    rejected_path = f"{warehouse_path.rstrip('/')}_rejected_rides"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        n = ingest_batch(spark, batch, warehouse_path, seen_path)
+        n = ingest_batch(spark, batch, warehouse_path, index_path, rejected_path)
         log.info("stream ingest batch %d appended %d rides", batch_id, n)
 
     writer = (live_stream.writeStream.foreachBatch(each_batch)

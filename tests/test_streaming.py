@@ -198,3 +198,22 @@ def test_stream_ingest_appends_each_new_ride_once(spark, live_dir, scratch):
                                    os.path.join(scratch, "ck-ingest-2"), trigger={"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(warehouse).count() == table.count()
+    # The ride index covers every loaded ride, each once.
+    index = spark.read.parquet(warehouse + "_ride_index")
+    assert index.count() == table.count() == index.select("ride_id").distinct().count()
+
+
+def test_stream_ingest_replay_after_a_failed_index_update(spark, live_dir, scratch):
+    """A batch whose rows reached the warehouse but not the index is not appended twice."""
+    from spokestat.sources.warehouse import create_trip_table, read_trip_table
+
+    warehouse = os.path.join(scratch, "warehouse2")
+    create_trip_table(spark, warehouse)
+    live = _batch_read(spark, live_dir)
+    first_file = live.where(F.col("file_name") == "live/20261220-100000.csv")
+    n = ingest.ingest_batch(spark, first_file, warehouse, warehouse + "_ride_index", warehouse + "_rejected")
+    assert n == 2
+    # Simulate a failure after the append: the same batch again, index not yet caught up.
+    assert ingest.ingest_batch(spark, first_file, warehouse, warehouse + "_ride_index",
+                               warehouse + "_rejected") == 0
+    assert read_trip_table(spark, warehouse).count() == 2
