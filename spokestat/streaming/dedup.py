@@ -74,8 +74,13 @@ def _greedy_state_fn(delay: dt.timedelta):
                 keep.append(i)
                 last = ts
         if last is not None:
-            state.update((pd.Timestamp(last).to_pydatetime(),))
-            state.setTimeoutTimestamp(int((pd.Timestamp(last) + delay).timestamp() * 1000) + 1)
+            expires_ms = int((pd.Timestamp(last) + delay).timestamp() * 1000) + 1
+            if expires_ms > state.getCurrentWatermarkMs():
+                state.update((pd.Timestamp(last).to_pydatetime(),))
+                state.setTimeoutTimestamp(expires_ms)
+            elif state.exists:
+                # Any later copy arrives more than the delay after it: nothing to keep.
+                state.remove()
         if keep:
             yield pdf.iloc[keep][list(LIVE_COLUMNS)]
     return keep_first_arrivals
