@@ -13,7 +13,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.ml.features import features_present, trip_features
@@ -91,7 +91,7 @@ def score_unscored(model: PipelineModel, trips: DataFrame, log_df: DataFrame,
     unscorable = candidates.where(~features_present()).count()
     if unscorable:
         log.warning("batch scoring: %d rides lack a feature and are not scored", unscorable)
-    at = scored_at if hasattr(scored_at, "_jc") else F.lit(scored_at).cast("timestamp")
+    at = scored_at if isinstance(scored_at, Column) else F.lit(scored_at).cast("timestamp")
     scored = predict(model, candidates.where(features_present()))
     return scored.select("ride_id", "start_station_id", "end_station_id", "ride_duration",
                          "predicted_duration", F.lit(model_version).alias("model_version"),
