@@ -127,3 +127,20 @@ def start_stream_dedup(spark: SparkSession, source_dir: str, out_path: str, chec
     return _trigger(dedup_stream(live, delay_minutes).writeStream.format("parquet")
                     .option("path", out_path).option("checkpointLocation", checkpoint)
                     .outputMode("append"), trigger, "30 seconds").start()
+
+
+def start_accuracy_history(spark: SparkSession, scored_path: str, out_path: str, checkpoint: str,
+                           lateness: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Closed 5-minute accuracy windows appended to a Parquet table, for long runs.
+
+    Reads the scored table written by ``start_live_scoring``.  With a
+    watermark on the processing time, each window is written once it can no
+    longer change and its state is dropped, so state stays bounded however
+    long the job runs (the complete-mode live view keeps every window).
+    """
+    scored_schema = spark.read.parquet(scored_path).schema
+    scored = spark.readStream.schema(scored_schema).parquet(scored_path)
+    windows = accuracy_windows(scored.withWatermark("predicted_at", lateness))
+    return _trigger(windows.writeStream.format("parquet").option("path", out_path)
+                    .option("checkpointLocation", checkpoint).outputMode("append"),
+                    trigger, "30 seconds").start()

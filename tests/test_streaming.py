@@ -99,6 +99,27 @@ def test_live_scoring_equals_batch_and_survives_restart(spark, live_dir, scratch
     assert after.where("ride_id = 'B1'").count() == 1
 
 
+def test_accuracy_history_writes_closed_windows_once(spark, live_dir, scratch):
+    from spokestat.streaming.jobs import start_accuracy_history
+
+    scored_path = os.path.join(scratch, "scored")
+    run = start_live_scoring(spark, live_dir, scored_path, os.path.join(scratch, "rej"),
+                             os.path.join(scratch, "ck"), file_name_prefix="live/",
+                             trigger={"availableNow": True})
+    for q in run.all():
+        q.awaitTermination()
+    out = os.path.join(scratch, "history")
+    q = start_accuracy_history(spark, scored_path, out, os.path.join(scratch, "ck-hist"),
+                               trigger={"availableNow": True})
+    q.awaitTermination()
+    final = {r.window.start: r for r in accuracy_windows(spark.read.parquet(scored_path)).collect()}
+    written = spark.read.parquet(out).collect()
+    assert written and len({r.window.start for r in written}) == len(written)
+    for r in written:
+        f = final[r.window.start]
+        assert (r.total_predictions, r.accuracy_within_5_mins) == (f.total_predictions, f.accuracy_within_5_mins)
+
+
 def test_reordered_header_fails_the_stream(spark, scratch):
     src = os.path.join(scratch, "bad")
     cols = ["ride_id", "rideable_type", "ended_at", "started_at", "start_station_name", "start_station_id",
