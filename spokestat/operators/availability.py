@@ -37,7 +37,8 @@ def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
     anchor = F.least(F.lit(origin), last_day)
     first_day = flows.select(F.min("date")).scalar()
     history = flows.where((F.col("date") > F.date_sub(anchor, 7 * k)) & (F.col("date") <= anchor))
-    # Days of each weekday in the history window (zero-flow days count too).
+    # Days of each weekday in the history window (zero-flow days count too):
+    # at most seven rows, one per weekday, so it is broadcast as it is.
     days = (flows.sparkSession.range(1)
             .select(F.explode(F.sequence(F.greatest(F.date_sub(anchor, 7 * k - 1), first_day), anchor)).alias("d"))
             .groupBy(F.dayofweek("d").alias("wd")).agg(F.count(F.lit(1)).alias("m")))
