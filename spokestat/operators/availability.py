@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.operators.joins import broadcast_if_small
@@ -28,10 +28,9 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
                .agg(F.sum("d").alias("departures"), F.sum("a").alias("arrivals")))
 
 
-def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
-                               origin: dt.date = dt.date(2026, 6, 30), horizon: int = 1, k: int = 4,
-                               opening_share: float = 0.5) -> DataFrame:
-    """Expected bikes docked at each station for every hour of the forecast days."""
+def expected_hourly_flows(trips: DataFrame, catalog: DataFrame, origin: dt.date, horizon: int = 1,
+                          k: int = 4) -> DataFrame:
+    """Expected departures and arrivals per station with known capacity and forecast hour."""
     flows = hourly_flows(trips)
     last_day = flows.select(F.max("date")).scalar()
     anchor = F.least(F.lit(origin), last_day)
@@ -56,6 +55,14 @@ def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
                     .select("station_id", "capacity", "forecast_date", "hour",
                             (F.coalesce("dep", F.lit(0)) / F.col("m_all")).alias("expected_departures"),
                             (F.coalesce("arr", F.lit(0)) / F.col("m_all")).alias("expected_arrivals")))
+    return expected
+
+
+def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
+                               origin: dt.date = dt.date(2026, 6, 30), horizon: int = 1, k: int = 4,
+                               opening_share: float = 0.5) -> DataFrame:
+    """Expected bikes docked at each station for every hour of the forecast days."""
+    expected = expected_hourly_flows(trips, catalog, origin, horizon, k)
     # Simulate the dock level over the day's 24 hours (a bounded array per station-day).
     day = (expected.groupBy("station_id", "capacity", "forecast_date")
                    .agg(F.array_sort(F.collect_list(F.struct("hour", "expected_departures",
@@ -79,3 +86,32 @@ def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
                          "expected_arrivals", F.col("level").alias("expected_bikes_available"),
                          (F.col("level") < 1).alias("empty_risk"),
                          (F.col("level") > F.col("capacity") - 1).alias("full_risk"))
+
+
+def rebalancing_needs(trips: DataFrame, catalog: DataFrame, origin: dt.date = dt.date(2026, 6, 30),
+                      horizon: int = 1, k: int = 4) -> DataFrame:
+    """Bikes and free docks each station needs at opening to get through the forecast day.
+
+    The running net flow (arrivals minus departures) over the day's hours
+    gives its lowest and highest points: the station needs at least
+    -lowest bikes at opening never to run empty, and at least highest free
+    docks never to fill.  ``feasible`` is false when both cannot hold within
+    its capacity.  The running sums are a window over one station-day's 24
+    hours.
+    """
+    expected = expected_hourly_flows(trips, catalog, origin, horizon, k)
+    by_hour = (Window.partitionBy("station_id", "forecast_date").orderBy("hour")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = expected.withColumn(
+        "net", F.sum(F.col("expected_arrivals") - F.col("expected_departures")).over(by_hour))
+    day = running.groupBy("station_id", "forecast_date", "capacity").agg(
+        F.least(F.min("net"), F.lit(0.0)).alias("lowest_net"),
+        F.greatest(F.max("net"), F.lit(0.0)).alias("highest_net"),
+        F.sum("expected_departures").alias("expected_departures"),
+        F.sum("expected_arrivals").alias("expected_arrivals"))
+    bikes = F.ceil(-F.col("lowest_net")).cast("int")
+    docks = F.ceil(F.col("highest_net")).cast("int")
+    return day.select("station_id", "forecast_date", "capacity", "expected_departures",
+                      "expected_arrivals", "lowest_net", "highest_net",
+                      bikes.alias("bikes_needed_at_opening"), docks.alias("docks_needed_at_opening"),
+                      (bikes + docks <= F.col("capacity")).alias("feasible"))

@@ -275,6 +275,13 @@ def bike_availability_forecast(spark: SparkSession, sf_dir: str,
     return forecast(_dedup(spark, sf_dir), read_table(spark, sf_dir, "bike_stations"), origin)
 
 
+def rebalancing_needs(spark: SparkSession, sf_dir: str, origin: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Bikes and free docks each station needs at opening on the day after ``origin``."""
+    from spokestat.operators.availability import rebalancing_needs as needs
+
+    return needs(_dedup(spark, sf_dir), read_table(spark, sf_dir, "bike_stations"), origin)
+
+
 # Jobs that persist station and forecast tables ---------------------------------------
 
 def run_station_catalog_merge(spark: SparkSession, raw: DataFrame, catalog_root: str,

@@ -75,6 +75,28 @@ def test_availability_simulation(spark):
         assert math.isclose(r.expected_bikes_available, level), hour
 
 
+def test_rebalancing_needs_from_running_net_flow(spark):
+    from spokestat.operators.availability import rebalancing_needs
+
+    # Made-up history: every Wednesday 5 bikes leave S1 at 07:xx and 2 return at 12:xx.
+    rows, n = [], 0
+    for week in range(1, 5):
+        day = dt.datetime(2026, 7, 1) - dt.timedelta(days=7 * week)
+        for i in range(5):
+            n += 1
+            rows.append((f"d{n}", day.replace(hour=7, minute=i), day.replace(hour=7, minute=20 + i), "S1", "S2"))
+        for i in range(2):
+            n += 1
+            rows.append((f"r{n}", day.replace(hour=11, minute=50 + i), day.replace(hour=12, minute=5), "S2", "S1"))
+    catalog = spark.createDataFrame([("S1", 6), ("S2", 3)], "station_id string, capacity int")
+    got = {r.station_id: r for r in rebalancing_needs(_trips(spark, rows), catalog).collect()}
+    s1, s2 = got["S1"], got["S2"]
+    assert (s1.bikes_needed_at_opening, s1.docks_needed_at_opening, s1.feasible) == (5, 0, True)
+    assert math.isclose(s1.lowest_net, -5.0) and math.isclose(s1.highest_net, 0.0)
+    # S2 gains 5 (at 07:xx) before losing 2 at 11:xx: needs 5 free docks, over its 3 docks.
+    assert (s2.bikes_needed_at_opening, s2.docks_needed_at_opening, s2.feasible) == (0, 5, False)
+
+
 def test_demand_model_training_reports_both_splits(spark, tiny_dir):
     from spokestat.plans.queries import demand_model_training
 
