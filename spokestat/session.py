@@ -8,6 +8,7 @@ a shared file system that survives the loss of any executor.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -49,9 +50,18 @@ def build_session(app_name: str = "spokestat", master: str | None = None,
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session.
+
+    Python workers also get this package's folder on their path, so that its
+    functions run from a source checkout as they do when installed.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 def shared_dir(spark: SparkSession) -> str:
