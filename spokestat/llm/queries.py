@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestat.llm import decontamination, simhash
+from spokestat.llm import decontamination, line_dedup, simhash
 from spokestat.tables import read_table
 
 
@@ -25,3 +25,11 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("hit_items")).cast("binary"), 256).alias("items_sha256"),
         (F.size("hit_items") > 0).alias("contaminated"))
+
+
+def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the long lines that at least five documents share."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs, min_chars=40), min_docs=5)
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
