@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestat.llm import decontamination, line_dedup, simhash
+from spokestat.llm import (
+    decontamination, line_dedup, quality_classifier, quality_rules, sentence_pieces, simhash, toxicity, url_filter,
+)
+from spokestat.llm.labelled_sample import held_out
 from spokestat.tables import read_table
 
 
@@ -33,3 +38,52 @@ def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs, min_chars=40), min_docs=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped",
                           F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, read_table(spark, base_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text measures of each document, and whether it resembles the documents labelled as good."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, base_dir, "labels").where("quality = 1")
+    return quality_rules.judge_quality(docs, quality_rules.bucket_weights(docs, good))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document encoded into vocabulary pieces and decoded again."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.col("text").alias("original"), "text")
+    encoded = sentence_pieces.encode_texts(docs, model_file).drop("text")
+    return sentence_pieces.decode_pieces(encoded, model_file).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
+        (F.col("text") == F.coalesce("original", F.lit(""))).alias("exact"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is good, learnt from the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.learn_quality(docs, read_table(spark, base_dir, "labels"))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+URL_RULES = [
+    url_filter.UrlRule("net/", "block"),
+    url_filter.UrlRule("example.net/en/", "allow"),
+    url_filter.UrlRule("example.com/de/", "block"),
+    url_filter.UrlRule("org/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to take each page, by its url: host rules first, path templates otherwise."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
