@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.llm import (
-    decontamination, line_dedup, quality_classifier, quality_rules, sentence_pieces, simhash, toxicity, url_filter,
+    decontamination, line_dedup, quality_classifier, quality_rules, sentence_pieces, simhash, substring_dedup,
+    toxicity, url_filter,
 )
 from spokestat.llm.labelled_sample import held_out
 from spokestat.tables import read_table
@@ -87,3 +88,9 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to take each page, by its url: host rules first, path templates otherwise."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the bytes of passages that also occur elsewhere."""
+    cut = substring_dedup.cut_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
