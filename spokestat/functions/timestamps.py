@@ -38,15 +38,15 @@ TIME_LAYOUTS: tuple[str, ...] = (
 # costs far more than a regular-expression test.  Each shape accepts a
 # superset of what its pattern reads, so results are unchanged.
 LAYOUT_SHAPES: tuple[str, ...] = (
-    r"^\d+-\d+-\d+ \d+:\d+:\d+$",
-    r"^\d+-\d+-\d+ \d+:\d+:\d+\.\d+$",
-    r"^\d+-\d+-\d+ \d+:\d+$",
-    r"^\d+-\d+-\d+$",
-    r"^\d+/\d+/\d+ \d+:\d+:\d+$",
-    r"^\d+/\d+/\d+ \d+:\d+$",
-    r"^\d+/\d+/\d+ \d+:\d+:\d+$",
-    r"^\d+/\d+/\d+ \d+:\d+$",
-    r"^\d+-\d+-\d+[Tt]\d+:\d+:\d+(\.\d+)?$",
+    r"^\d+-\d+-\d+ \d+:\d+:\d+\z",
+    r"^\d+-\d+-\d+ \d+:\d+:\d+\.\d+\z",
+    r"^\d+-\d+-\d+ \d+:\d+\z",
+    r"^\d+-\d+-\d+\z",
+    r"^\d+/\d+/\d+ \d+:\d+:\d+\z",
+    r"^\d+/\d+/\d+ \d+:\d+\z",
+    r"^\d+/\d+/\d+ \d+:\d+:\d+\z",
+    r"^\d+/\d+/\d+ \d+:\d+\z",
+    r"^\d+-\d+-\d+[Tt]\d+:\d+:\d+(\.\d+)?\z",
 )
 
 # Text on which a plain cast to timestamp_ntz reads exactly what the layout's
@@ -55,20 +55,20 @@ LAYOUT_SHAPES: tuple[str, ...] = (
 # Other text of the layout's shape still goes through the pattern.  None:
 # no cast equivalent (the slash layouts).
 CAST_SHAPES: tuple[str | None, ...] = (
-    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
-    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,9}$",
-    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}$",
-    r"^\d{4}-\d{1,2}-\d{1,2}$",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,9}\z",
+    r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}\z",
+    r"^\d{4}-\d{1,2}-\d{1,2}\z",
     None,
     None,
     None,
     None,
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$",
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z",
 )
 
 # The stream scorer's stricter reading: zero-padded date, optional
 # space- or 'T'-separated HH:mm, optional :ss and a fraction of up to 6 digits.
-ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

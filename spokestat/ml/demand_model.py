@@ -18,7 +18,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokestat.operators.joins import broadcast_if_small
 
 DEMAND_FEATURES = ("lag_7", "lag_14", "lag_21", "lag_28", "prev_week_mean", "weekday", "month",
                    "capacity_or_zero", "has_capacity")
@@ -28,7 +27,7 @@ def demand_examples(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """Feature rows for every station and date with four weeks of history."""
     w = Window.partitionBy("station_id").orderBy("date")
     prev_week = w.rowsBetween(-7, -1)
-    capacity = broadcast_if_small(catalog.select("station_id", "capacity"))
+    capacity = catalog.select("station_id", "capacity")
     rows = (daily.select(
                 "station_id", "date", F.col("departures").cast("double").alias("departures"),
                 *[F.lag("departures", 7 * j).over(w).cast("double").alias(f"lag_{7 * j}") for j in range(1, 5)],

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokestat.operators.joins import broadcast_if_small
 
 
 def hourly_flows(trips: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def expected_hourly_flows(trips: DataFrame, catalog: DataFrame, origin: dt.date,
     profile = (history.groupBy("station_id", F.dayofweek("date").alias("wd"), "hour")
                       .agg(F.sum("departures").alias("dep"), F.sum("arrivals").alias("arr"))
                       .join(F.broadcast(days), "wd"))
-    capacity = broadcast_if_small(catalog.where(F.col("capacity") > 0).select("station_id", "capacity"))
+    capacity = catalog.where(F.col("capacity") > 0).select("station_id", "capacity")
     targets = F.array(*[F.lit(origin + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
     stations = profile.select("station_id").distinct().join(capacity, "station_id")
     grid = (stations.select("station_id", "capacity", F.explode(targets).alias("forecast_date"))

@@ -64,17 +64,17 @@ j AS (
          c.station_id IS NOT NULL AS in_c, d.station_id IS NOT NULL AS in_d
   FROM bike_stations c FULL JOIN dim d ON c.station_id = d.station_id),
 a AS (
-  SELECT *, (c_lat IS NULL OR c_lng IS NULL) AND d_lat IS NOT NULL AND d_lng IS NOT NULL AS fill,
+  SELECT *,
          CASE WHEN NOT in_c THEN 'insert'
               WHEN in_d AND ((d_name IS NOT NULL AND d_name IS DISTINCT FROM trim(c_name))
-                             OR ((c_lat IS NULL OR c_lng IS NULL) AND d_lat IS NOT NULL AND d_lng IS NOT NULL))
+                             OR (c_lat IS NULL AND d_lat IS NOT NULL) OR (c_lng IS NULL AND d_lng IS NOT NULL))
               THEN 'update' ELSE 'keep' END AS action
   FROM j)
 SELECT station_id,
        CASE action WHEN 'insert' THEN d_name WHEN 'update' THEN coalesce(d_name, trim(c_name))
                    ELSE c_name END AS station_name,
-       CASE WHEN action = 'insert' OR (action = 'update' AND fill) THEN d_lat ELSE c_lat END AS latitude,
-       CASE WHEN action = 'insert' OR (action = 'update' AND fill) THEN d_lng ELSE c_lng END AS longitude,
+       coalesce(c_lat, d_lat) AS latitude,
+       coalesce(c_lng, d_lng) AS longitude,
        CASE WHEN action = 'insert' THEN NULL ELSE capacity END AS capacity,
        CASE WHEN action = 'insert' THEN TIMESTAMPTZ '2027-01-01 00:00:00+00' ELSE created_at END AS created_at,
        CASE WHEN action IN ('insert', 'update') THEN TIMESTAMPTZ '2027-01-01 00:00:00+00'

@@ -113,9 +113,11 @@ def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, c
     try:
         write_cleaned_copies(cleaned, cleaned_dir)
         create_trip_table(spark, warehouse_path)
-        # Keyed by load day and replaced as a unit, so a retried load does not double it.
-        (length_quarantine(cleaned).withColumn("load_date", F.to_date(F.lit(load_time)))
-            .write.option("partitionOverwriteMode", "dynamic").partitionBy("load_date")
+        # Keyed by load and replaced as a unit: a retried load does not double it, and
+        # another load of the same day keeps its own rows.
+        (length_quarantine(cleaned).withColumns({
+            "load_date": F.to_date(F.lit(load_time)), "load": F.lit(f"{load_time:%H%M%S%f}")})
+            .write.option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "load")
             .mode("overwrite").parquet(quarantine_dir))
         warehouse = read_trip_table(spark, warehouse_path)
         fresh = (deduplicate_trips(cleaned)
@@ -149,8 +151,10 @@ def run_constrained_load(spark: SparkSession, raw: DataFrame, warehouse_path: st
     latest = clean_trips(latest_file_scan(raw))
     violations = constrained_load_violations(latest, warehouse)
     if not violations.isEmpty():
-        found = violations.take(20)
-        raise LoadRejected(f"load rejected: {[(r.rule, r.ride_id, r.rows) for r in found]}")
+        report = f"{warehouse_path.rstrip('/')}_rejected/{uuid.uuid4().hex}"
+        violations.write.parquet(report)
+        counts = spark.read.parquet(report).groupBy("rule").count().orderBy("rule").collect()
+        raise LoadRejected(f"load rejected: {', '.join(f'{r[0]}: {r[1]}' for r in counts)}; all violations are in {report}")
     rows = with_new_ids(stamp(latest, load_time), max_id(warehouse))
     staged = f"{warehouse_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").parquet(staged)

@@ -56,22 +56,9 @@ def replace_station_catalog(spark: SparkSession, rows: DataFrame, root: str) ->
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    # Hadoop's rename does not replace an existing file; swap through the file
-    # system's rename with overwrite where available, else delete and rename.
-    if not _rename_over(jvm, fs, tmp, pointer):
-        raise OSError(f"could not publish {version}")
+    # One atomic step: readers see the old catalog or the new one.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(tmp, pointer, options)
     return version
-
-
-def _rename_over(jvm, fs, src, dst) -> bool:
-    try:
-        opts = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        arr = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        arr[0] = opts
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
-        fc.rename(src, dst, arr)
-        return True
-    except Exception:
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        return fs.rename(src, dst)

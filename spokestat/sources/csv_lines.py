@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.functions.missing import null_if_missing
-from spokestat.operators.joins import broadcast_if_small
 from spokestat.schemas import COORDINATE_COLUMNS, TRIP_COLUMNS
 
 # One field and its leading comma: a quoted field (closing quote optional at
@@ -54,7 +53,7 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     headers = headers.select("file_name", F.size("header").alias("header_fields"), *positions)
     data = (cleaned.where((F.col("line_number") > 1) & (F.col("text") != ""))
                    .withColumn("fields", split_csv_line(F.col("text"))))
-    return data.join(broadcast_if_small(headers), "file_name", "inner")
+    return data.join(headers, "file_name", "inner")
 
 
 def _header_complete() -> Column:

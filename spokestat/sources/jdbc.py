@@ -10,7 +10,7 @@ filter on.  The caller supplies the driver jar and connection options.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokestat.schemas import LENGTH_LIMITS
@@ -56,19 +56,21 @@ def new_rides_only(df: DataFrame, existing: DataFrame) -> DataFrame:
 def jdbc_batch_writer(url: str, table: str, properties: dict[str, str], model_version: str):
     """A ``foreachBatch`` function appending stream predictions to a database table.
 
-    Before appending, each micro-batch is anti-joined with the rides the table
-    already holds for ``model_version`` (the filter runs in the database), so
-    a replayed batch after a restart appends nothing twice.
+    A replayed batch appends only the rows that its first run did not get to:
+    the table's rows of the same model version, writer and batch are subtracted,
+    copy by copy, so rides that were sent twice keep both rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        try:
-            done = (spark.read.jdbc(url, table, properties=properties)
-                    .where(F.col("model_version") == model_version).select("ride_id"))
-            rows = new_rides_only(rows, done)
-        except Exception:  # the table does not exist yet: nothing was written before
-            pass
+        # creates a missing table, so that any error in reading it is a real one
+        append_jdbc(rows.limit(0), url, table, properties)
+        same_batch = (F.col("batch_id") == batch_id) & (F.col("model_version") == model_version)
+        keys = [c for c in ("ride_id", "writer", "batch_id") if c in rows.columns]
+        written = spark.read.jdbc(url, table, properties=properties).where(same_batch).groupBy(*keys).count()
+        numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+        rows = (numbered.join(written, keys, "left").where(F.col("_copy") > F.coalesce("count", F.lit(0)))
+                .select(*rows.columns))
         append_jdbc(rows, url, table, properties,
                     column_types="ride_id VARCHAR(255), start_station_id VARCHAR(100), "
                                  "end_station_id VARCHAR(100), model_version VARCHAR(50), writer VARCHAR(20)")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokestat.operators.joins import broadcast_if_small
 
 
 def _window_counts(rows: DataFrame, window: str) -> DataFrame:
@@ -48,7 +47,7 @@ def event_time_windows(featured: DataFrame, window_minutes: int = 15, delay_minu
                              (F.greatest("same_day_max", "prior_days_max")
                               - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark")))
     rows = (featured.where(F.col("started_at_ts").isNotNull())
-                    .join(broadcast_if_small(marks), "file_name", "left")
+                    .join(marks, "file_name", "left")
                     .withColumn("_w", F.window("started_at_ts", f"{window_minutes} minutes"))
                     .where(F.col("watermark").isNull() | (F.col("_w.end") > F.col("watermark")))
                     .drop("_w"))

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from spokestat.operators.stations import station_dimension_merge
 from spokestat.operators.quality import check_quality, quality_report
 from spokestat.operators.stations import station_dimension, station_dimension_merge
 from spokestat.operators.cleaning import clean_trips, deduplicate_trips
@@ -53,3 +54,16 @@ def test_quality_thresholds_fail_the_run(spark, tiny_dir):
     check_quality(report, {"missing_ride_id": 0.5})
     with pytest.raises(ValueError):
         check_quality(report, {"dropped_by_cleaning": 0.0})
+
+
+def test_merge_fills_each_missing_coordinate_alone(spark):
+    # made-up stations: one lacks its longitude only, one is complete, one is new
+    catalog = spark.createDataFrame(
+        [("A", "Ash", 1.0, None, 5), ("B", "Birch", 2.0, 3.0, 6)],
+        "station_id string, station_name string, latitude double, longitude double, capacity int",
+    ).selectExpr("*", "timestamp'2026-01-01' created_at", "timestamp'2026-01-01' updated_at")
+    dimension = spark.createDataFrame([("A", "Ash", 9.0, 4.0), ("B", "Birch", 8.0, 8.0), ("C", "Cedar", 7.0, None)],
+                                      "station_id string, station_name string, latitude double, longitude double")
+    merged = station_dimension_merge(catalog, dimension, "2027-01-01 00:00:00")
+    assert {(r.station_id, r.latitude, r.longitude, r.action) for r in merged.collect()} == {
+        ("A", 1.0, 4.0, "update"), ("B", 2.0, 3.0, "keep"), ("C", 7.0, None, "insert")}
