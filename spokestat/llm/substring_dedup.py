@@ -124,8 +124,9 @@ def repeats_in_group(surroundings: list[tuple[bytes, bytes]]) -> list[tuple[int,
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (core, doc_id, anchor, first, last) with the bytes before and after each anchor."""
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("core", "anchor", "first", "last", "crowded")).alias("wanted"))
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(lists, "doc_id")
-            .select("doc_id", "bytes", F.inline("wanted")))
+    # the same shuffle of the texts as in cut_repeats, so that Spark writes it once
+    rows = (docs.select("doc_id", "text").join(lists, "doc_id", "left")
+            .select("doc_id", F.col("text").cast("binary").alias("bytes"), F.inline_outer("wanted")).where("core is not null"))
     piece = lambda start, size: F.substring(F.col("bytes"), start + 1, size)
     return rows.select("core", "doc_id", "anchor", "crowded", piece(F.col("first"), F.col("anchor") - F.col("first")).alias("before"),
                        piece(F.col("anchor"), F.col("last") + LENGTH - F.col("anchor")).alias("after"))
@@ -168,7 +169,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     mixed = (kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
              .select("core", (F.col("kinds") > LARGEST_GROUP).alias("crowded")))
     pieces = _surroundings(docs, kinds.join(mixed, "core").select("core", "one.*", "crowded"))
-    entire = (anchors.join(kinds.where("copies > 1").select("core", "around"), ["core", "around"])
+    # a table of its own, so that the join can split the rows of a passage with very many copies
+    copied = kinds.where("copies > 1").select("core", "around").checkpoint()
+    entire = (anchors.join(copied, ["core", "around"])
               .select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")))
     return entire.union(_group_repeats(pieces)).union(_window_repeats(pieces))
 
