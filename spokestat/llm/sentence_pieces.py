@@ -33,61 +33,60 @@ LITERAL_MARK = "\ud800"
 # How much less likely than the rarest piece a byte is, as a log probability.
 BYTE_PENALTY = 5.0
 REMEMBERED_WORDS = 200_000
+# Marks a string that no piece begins with.
+NO_PIECE = ()
 # A word takes the spaces before it; anything longer than this is cut, so that a lattice stays small.
 LONGEST_WORD = 256
-_WORDS = re.compile(rf" *[^ ]{{1,{LONGEST_WORD}}}| +")
 
 
 @dataclass
 class PieceModel:
-    """Piece scores (log probabilities), ids and texts of one vocabulary."""
+    """Piece scores (log probabilities), ids and texts of one vocabulary.
 
-    scores: dict[str, float]
-    ids: dict[str, int]
+    ``edges`` has every piece and every beginning of one; a beginning that is no piece has None.
+    ``words`` finds the parts of a text that no piece reaches over.
+    """
+
+    edges: dict[str, tuple[float, list[int]] | None]
     texts: list[bytes]
     byte_ids: list[int]
     byte_score: float
-    longest: int
-    remembered: dict[tuple[str, int], list[tuple[float, list[int]]]] = field(default_factory=dict)
+    words: re.Pattern
+    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
+
+    def words_of(self, text: str) -> list[str]:
+        """The words with the spaces before them marked; a literal mark is set apart, to be spelt in bytes."""
+        return self.words.findall(text.replace(SPACE, LITERAL_MARK).replace(" ", SPACE))
+
+    def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, tuple[float, list[int]]]]]]:
+        """The forward pass: the best score of every prefix, and (start, (score, ids)) of the pieces by their end."""
+        look_up, size = self.edges.get, len(word)
+        best, ending = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            here, end = best[start], start + 1
+            piece = look_up(word[start:end]) or self._spelt(word[start])
+            while piece is not NO_PIECE:
+                if piece:
+                    ending[end].append((start, piece))
+                    total = here + piece[0]
+                    if total > best[end]:
+                        best[end] = total
+                end += 1
+                if end > size:
+                    break
+                piece = look_up(word[start:end], NO_PIECE)
+        return best, ending
+
+    def _spelt(self, character: str) -> tuple[float, list[int]]:
+        ids = [self.byte_ids[b] for b in (SPACE if character == LITERAL_MARK else character).encode()]
+        return self.byte_score * len(ids), ids
 
     def segmentations(self, word: str, count: int) -> list[tuple[float, list[int]]]:
-        """Up to ``count`` (score, ids) of a word whose spaces are already marked, best first."""
-        known = self.remembered.get((word, count))
-        if known is None:
-            if len(self.remembered) >= REMEMBERED_WORDS:
-                self.remembered.clear()
-            known = self.remembered[word, count] = self._search(word, count)
-        return known
-
-    def _spelt(self, character: str) -> list[int]:
-        return [self.byte_ids[b] for b in (SPACE if character == LITERAL_MARK else character).encode()]
-
-    def _best_scores(self, word: str) -> list[float]:
-        """The forward pass: the best score of every prefix of ``word``."""
-        best, score_of, longest = [0.0], self.scores.get, self.longest
-        for end in range(1, len(word) + 1):
-            start = end - 1
-            score = score_of(word[start:end])
-            top = best[start] + (self.byte_score * len(self._spelt(word[start])) if score is None else score)
-            for start in range(end - longest if end > longest else 0, end - 1):
-                score = score_of(word[start:end])
-                if score is not None and best[start] + score > top:
-                    top = best[start] + score
-            best.append(top)
-        return best
-
-    def _pieces_ending(self, word: str, end: int) -> list[tuple[int, float, list[int]]]:
-        """(start, score, ids) of the lattice edges that end at ``end``."""
-        pieces = [(start, word[start:end]) for start in range(max(0, end - self.longest), end)]
-        found = [(start, self.scores[piece], [self.ids[piece]]) for start, piece in pieces if piece in self.scores]
-        if word[end - 1] not in self.scores:
-            spelt = self._spelt(word[end - 1])
-            found.append((end - 1, self.byte_score * len(spelt), spelt))
-        return found
+        """Up to ``count`` (score, ids) of a word of ``words_of``, best first.
 
-    def _search(self, word: str, count: int) -> list[tuple[float, list[int]]]:
-        """The backward search; a position is looked at only when a segmentation in demand passes it."""
-        best = self._best_scores(word)
+        The backward search follows only the positions that a segmentation in demand passes.
+        """
+        best, ending = self._lattice(word)
         # (negated score of the best completion, order of entry, position, score so far, pieces after the position)
         heap, entered, found = [(-best[-1], 0, len(word), 0.0, None)], 0, []
         while heap and len(found) < count:
@@ -99,7 +98,7 @@ class PieceModel:
                     ids += piece
                 found.append((behind, ids))
                 continue
-            for start, score, piece in self._pieces_ending(word, position):
+            for start, (score, piece) in ending[position]:
                 entered += 1
                 heapq.heappush(heap, (-(best[start] + score + behind), entered, start, score + behind, (piece, after)))
         return found
@@ -107,14 +106,20 @@ class PieceModel:
     def encode(self, text: str) -> list[int]:
         """The ids of the likeliest segmentation."""
         ids: list[int] = []
-        for word in words_of(text):
-            ids += self.segmentations(word, 1)[0][1]
+        known = self.remembered
+        for word in self.words_of(text):
+            found = known.get(word)
+            if found is None:
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                found = known[word] = tuple(self.segmentations(word, 1)[0][1])
+            ids += found
         return ids
 
     def encode_nbest(self, text: str, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` likeliest segmentations of the whole text, as (score, ids), best first."""
         beams: list[tuple[float, tuple]] = [(0.0, ())]
-        for word in words_of(text):
+        for word in self.words_of(text):
             options = self.segmentations(word, count)
             joined = ((score + more, (before, ids)) for score, before in beams for more, ids in options)
             beams = heapq.nlargest(count, joined, key=lambda beam: beam[0])
@@ -131,18 +136,13 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids)).decode()
 
 
-def words_of(text: str) -> list[str]:
-    """The words with the spaces before them marked; a literal mark is set apart, to be spelt in bytes."""
-    return [word.replace(SPACE, LITERAL_MARK).replace(" ", SPACE) for word in _WORDS.findall(text)]
-
-
 @cache
 def load_pieces(content: bytes) -> PieceModel:
     """Read the content of a SentencePiece model file."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     size = processor.get_piece_size()
     ranks = math.log(sum(1 / (rank + 1) for rank in range(size)))
-    scores, ids, texts, byte_ids = {}, {}, [], [0] * 256
+    edges, texts, byte_ids = {}, [], [0] * 256
     ranked = all(processor.get_score(i) == round(processor.get_score(i)) for i in range(size))
     for number in range(size):
         piece = processor.id_to_piece(number)
@@ -153,10 +153,20 @@ def load_pieces(content: bytes) -> PieceModel:
             texts.append(b"")
         else:
             score = processor.get_score(number)
-            scores[piece] = -math.log(1 - score) - ranks if ranked else score
-            ids[piece] = number
+            edges[piece] = (-math.log(1 - score) - ranks if ranked else score), [number]
             texts.append(piece.replace(SPACE, " ").encode())
-    return PieceModel(scores, ids, texts, byte_ids, min(scores.values()) - BYTE_PENALTY, max(map(len, scores)))
+    byte_score = min(score for score, _ in edges.values()) - BYTE_PENALTY
+    joined = {character for piece in edges if len(piece) > 1 for character in piece}
+    for piece in list(edges):
+        for end in range(1, len(piece)):
+            edges.setdefault(piece[:end])
+    return PieceModel(edges, texts, byte_ids, byte_score, word_pattern(joined))
+
+
+def word_pattern(joined: set[str]) -> re.Pattern:
+    """Splits a marked text before words, and around ASCII characters that are in no longer piece (``joined``)."""
+    alone = "".join(re.escape(chr(code)) for code in range(128) if chr(code) not in joined)
+    return re.compile(rf"{SPACE}*[^{SPACE}{alone}]{{1,{LONGEST_WORD}}}|{SPACE}+" + (f"|[{alone}]" if alone else ""))
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
