@@ -5,7 +5,8 @@ forecast is a flow model: expected departures and arrivals per hour are the
 means over the k latest same weekdays on or before the origin (zero-filled),
 and the dock level is simulated hour by hour from an assumed opening level
 (a share of capacity, as after overnight rebalancing), never below 0 or
-above capacity.  Stations without a known capacity are not forecast.
+above capacity.  Every station of the trips and the catalog is returned; where no
+forecast is possible its values are null and ``reason`` says why.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def hourly_flows(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per station, date and hour (map-side combined)."""
     dep = trips.select(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("date"),
@@ -29,7 +29,11 @@ def hourly_flows(trips: DataFrame) -> DataFrame:
 
 def expected_hourly_flows(trips: DataFrame, catalog: DataFrame, origin: dt.date, horizon: int = 1,
                           k: int = 4) -> DataFrame:
-    """Expected departures and arrivals per station with known capacity and forecast hour."""
+    """Expected departures and arrivals of every station and forecast hour.
+
+    ``reason`` is null where a forecast is possible, else "no recent trips" (the flows are
+    null) or "unknown capacity".
+    """
     flows = hourly_flows(trips)
     last_day = flows.select(F.max("date")).scalar()
     anchor = F.least(F.lit(origin), last_day)
@@ -43,18 +47,21 @@ def expected_hourly_flows(trips: DataFrame, catalog: DataFrame, origin: dt.date,
     profile = (history.groupBy("station_id", F.dayofweek("date").alias("wd"), "hour")
                       .agg(F.sum("departures").alias("dep"), F.sum("arrivals").alias("arr"))
                       .join(F.broadcast(days), "wd"))
-    capacity = catalog.where(F.col("capacity") > 0).select("station_id", "capacity")
+    capacity = catalog.where(F.col("capacity") > 0).groupBy("station_id").agg(F.max("capacity").alias("capacity"))
     targets = F.array(*[F.lit(origin + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
-    stations = profile.select("station_id").distinct().join(capacity, "station_id")
-    grid = (stations.select("station_id", "capacity", F.explode(targets).alias("forecast_date"))
+    recent = profile.select("station_id", F.lit(True).alias("recent")).distinct()
+    stations = (flows.select("station_id").union(catalog.select("station_id")).where("station_id is not null").distinct()
+                .join(capacity, "station_id", "left").join(recent, "station_id", "left")
+                .withColumn("reason", F.when(F.col("recent").isNull(), "no recent trips")
+                            .when(F.col("capacity").isNull(), "unknown capacity")))
+    grid = (stations.select("station_id", "capacity", "recent", "reason", F.explode(targets).alias("forecast_date"))
                     .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    expected = (grid.withColumn("wd", F.dayofweek("forecast_date"))
-                    .join(profile, ["station_id", "wd", "hour"], "left")
-                    .join(F.broadcast(days.withColumnRenamed("m", "m_all")), "wd", "left")
-                    .select("station_id", "capacity", "forecast_date", "hour",
-                            (F.coalesce("dep", F.lit(0)) / F.col("m_all")).alias("expected_departures"),
-                            (F.coalesce("arr", F.lit(0)) / F.col("m_all")).alias("expected_arrivals")))
-    return expected
+    per_day = lambda total: F.when(F.col("recent"), F.coalesce(total, F.lit(0)) / F.col("m_all"))
+    return (grid.withColumn("wd", F.dayofweek("forecast_date"))
+                .join(profile, ["station_id", "wd", "hour"], "left")
+                .join(F.broadcast(days.withColumnRenamed("m", "m_all")), "wd", "left")
+                .select("station_id", "capacity", "reason", "forecast_date", "hour",
+                        per_day("dep").alias("expected_departures"), per_day("arr").alias("expected_arrivals")))
 
 
 def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
@@ -63,11 +70,11 @@ def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
     """Expected bikes docked at each station for every hour of the forecast days."""
     expected = expected_hourly_flows(trips, catalog, origin, horizon, k)
     # Simulate the dock level over the day's 24 hours (a bounded array per station-day).
-    day = (expected.groupBy("station_id", "capacity", "forecast_date")
+    day = (expected.groupBy("station_id", "capacity", "reason", "forecast_date")
                    .agg(F.array_sort(F.collect_list(F.struct("hour", "expected_departures",
                                                              "expected_arrivals"))).alias("hours")))
-    start = F.array(F.struct(F.lit(-1).alias("hour"), F.lit(0.0).alias("expected_departures"),
-                             F.lit(0.0).alias("expected_arrivals"),
+    start = F.array(F.struct(F.lit(-1).alias("hour"), F.lit(None).cast("double").alias("expected_departures"),
+                             F.lit(None).cast("double").alias("expected_arrivals"),
                              (F.col("capacity") * F.lit(opening_share)).alias("level")))
 
     def step(acc, h):
@@ -79,12 +86,13 @@ def bike_availability_forecast(trips: DataFrame, catalog: DataFrame,
                                               h["expected_arrivals"].alias("expected_arrivals"),
                                               level.alias("level"))))
 
-    levels = day.select("station_id", "capacity", "forecast_date",
-                        F.inline(F.slice(F.aggregate("hours", start, step), 2, 24)))
+    levels = (day.select("station_id", "capacity", "reason", "forecast_date",
+                         F.inline(F.slice(F.aggregate("hours", start, step), 2, 24)))
+              .withColumn("level", F.when(F.col("reason").isNull(), F.col("level"))))
     return levels.select("station_id", "forecast_date", "hour", "capacity", "expected_departures",
                          "expected_arrivals", F.col("level").alias("expected_bikes_available"),
                          (F.col("level") < 1).alias("empty_risk"),
-                         (F.col("level") > F.col("capacity") - 1).alias("full_risk"))
+                         (F.col("level") > F.col("capacity") - 1).alias("full_risk"), "reason")
 
 
 def rebalancing_needs(trips: DataFrame, catalog: DataFrame, origin: dt.date = dt.date(2026, 6, 30),
@@ -103,9 +111,9 @@ def rebalancing_needs(trips: DataFrame, catalog: DataFrame, origin: dt.date = dt
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = expected.withColumn(
         "net", F.sum(F.col("expected_arrivals") - F.col("expected_departures")).over(by_hour))
-    day = running.groupBy("station_id", "forecast_date", "capacity").agg(
-        F.least(F.min("net"), F.lit(0.0)).alias("lowest_net"),
-        F.greatest(F.max("net"), F.lit(0.0)).alias("highest_net"),
+    day = running.groupBy("station_id", "forecast_date", "capacity", "reason").agg(
+        F.when(F.min("net").isNotNull(), F.least(F.min("net"), F.lit(0.0))).alias("lowest_net"),
+        F.when(F.max("net").isNotNull(), F.greatest(F.max("net"), F.lit(0.0))).alias("highest_net"),
         F.sum("expected_departures").alias("expected_departures"),
         F.sum("expected_arrivals").alias("expected_arrivals"))
     bikes = F.ceil(-F.col("lowest_net")).cast("int")
@@ -113,4 +121,4 @@ def rebalancing_needs(trips: DataFrame, catalog: DataFrame, origin: dt.date = dt
     return day.select("station_id", "forecast_date", "capacity", "expected_departures",
                       "expected_arrivals", "lowest_net", "highest_net",
                       bikes.alias("bikes_needed_at_opening"), docks.alias("docks_needed_at_opening"),
-                      (bikes + docks <= F.col("capacity")).alias("feasible"))
+                      (bikes + docks <= F.col("capacity")).alias("feasible"), "reason")
