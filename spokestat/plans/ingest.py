@@ -20,8 +20,8 @@ from spokestat.operators.cleaning import clean_trips, deduplicate_trips
 from spokestat.operators.quality import latest_file_scan
 from spokestat.schemas import CLEAN_COLUMNS, WAREHOUSE_COLUMNS
 from spokestat.sources.warehouse import (
-    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, stamp, too_long_columns,
-    with_new_ids,
+    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, stamp, staged_with_ids,
+    too_long_columns, with_new_ids,
 )
 
 log = logging.getLogger(__name__)
@@ -123,11 +123,8 @@ def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, c
         fresh = (deduplicate_trips(cleaned)
                  .join(warehouse.select("ride_id"), "ride_id", "left_anti")
                  .where(fits_limits()))
-        rows = with_new_ids(stamp(fresh, load_time), max_id(warehouse))
-        # Materialise the ids before appending: the append reads the table it writes.
-        staged = f"{warehouse_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        rows.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").parquet(staged)
-        n = append_trips(spark.read.parquet(staged), warehouse_path)
+        with staged_with_ids(stamp(fresh, load_time), warehouse_path, max_id(warehouse)) as rows:
+            n = append_trips(rows, warehouse_path)
         log.info("daily ingest appended %d rides", n)
     finally:
         cleaned.unpersist()
@@ -155,9 +152,5 @@ def run_constrained_load(spark: SparkSession, raw: DataFrame, warehouse_path: st
         violations.write.parquet(report)
         counts = spark.read.parquet(report).groupBy("rule").count().orderBy("rule").collect()
         raise LoadRejected(f"load rejected: {', '.join(f'{r[0]}: {r[1]}' for r in counts)}; all violations are in {report}")
-    rows = with_new_ids(stamp(latest, load_time), max_id(warehouse))
-    staged = f"{warehouse_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").parquet(staged)
-    return append_trips(spark.read.parquet(staged), warehouse_path)
-
-
+    with staged_with_ids(stamp(latest, load_time), warehouse_path, max_id(warehouse)) as rows:
+        return append_trips(rows, warehouse_path)

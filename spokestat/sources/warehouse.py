@@ -11,6 +11,9 @@ maximum, assigned without a shuffle.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +66,31 @@ def with_new_ids(rows: DataFrame, current_max_id: int | None) -> DataFrame:
     return rows.withColumn("id", F.monotonically_increasing_id() + F.lit(base))
 
 
+@contextmanager
+def staged_with_ids(rows: DataFrame, table_path: str, current_max_id: int | None) -> Iterator[DataFrame]:
+    """``rows`` with ids that follow ``current_max_id`` without gaps, written once beside the table.
+
+    Appends read the table they write, so they need rows that no longer depend on it.  Each
+    row is stored with its task and its place there; only one count per task passes the
+    driver.  The copy lies in a new folder of its own, which is removed afterwards.
+    """
+    spark = rows.sparkSession
+    path = f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    place = F.monotonically_increasing_id()
+    rows.withColumns({"_task": F.shiftright(place, 33), "_place": place.bitwiseAND(F.lit((1 << 33) - 1))}).write.parquet(path)
+    try:
+        staged = spark.read.parquet(path)
+        first, firsts = int(current_max_id or 0) + 1, []
+        for task, count in staged.groupBy("_task").agg(F.max("_place") + 1).orderBy("_task").collect():
+            firsts.append((task, first))
+            first += count
+        starts = spark.createDataFrame(firsts, "_task long, _first long")
+        yield staged.join(starts, "_task").withColumn("id", F.col("_first") + F.col("_place")).drop("_task", "_place", "_first")
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stamp(rows: DataFrame, load_time) -> DataFrame:
     at = load_time if isinstance(load_time, Column) else (
         F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp"))

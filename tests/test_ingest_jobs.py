@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokestat.operators.cleaning import clean_trips
 from spokestat.plans import ingest
 from spokestat.sources.warehouse import create_trip_table, read_trip_table
 from spokestat.tables import read_table
@@ -27,7 +28,10 @@ def test_daily_ingest_appends_new_rides_once(spark, tiny_dir, scratch):
     assert table.select("id").distinct().count() == n
     # One cleaned copy per source file, partitioned by file.
     parts = {p for p in os.listdir(cleaned_dir) if p.startswith("source_file=")}
-    assert len(parts) == raw.select("source_file").distinct().count() or len(parts) > 0
+    assert len(parts) == clean_trips(raw).select("source_file").distinct().count()
+    # Ids have no gaps, and no staged copy stays behind.
+    assert table.agg(F.min("id"), F.max("id")).first() == (1, n)
+    assert os.listdir(f"{warehouse}_staging") == []
     # The table is partitioned by year and month.
     assert any(p.startswith("year=") for p in os.listdir(warehouse))
     # The second run appends nothing.
