@@ -5,7 +5,8 @@ where a branch splits into too many different segments for its size, they become
 wildcard, so that a few templates describe a large site.  Urls that a rule decides label
 the templates they belong to.  Sibling branches whose labelled shares do not differ
 significantly are judged together; a template is rejected when its smoothed share of
-blocked urls is high.  Templates without labels have a share of one half and are allowed.
+blocked urls is high.  Shares are smoothed towards those of the branches around, so a
+template without labels is rejected where several other branches of its site agree on it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ LEVELS = 4
 MAX_BRANCHES = 20
 MIN_REPEATS = 5
 REJECTED_SHARE = 0.8
+# How many labels the share expected from elsewhere in the tree weighs as much as.
+PRIOR = 2
 # Two shares closer than this many standard errors count as alike.
 SIGNIFICANT = 1.96
 
@@ -70,18 +73,48 @@ def _generalised(paths: DataFrame) -> DataFrame:
     return paths
 
 
+def _expected_shares(own: DataFrame) -> DataFrame:
+    """The blocked share to expect of every template from the other branches of its host's tree.
+
+    It starts at one half and is drawn, at every node on the way down to the template, towards
+    the shares of the branches that part there.  A branch counts once however many urls it has,
+    as they mostly owe their labels to the same rule.  ``outside`` leaves out the last node,
+    where the template's siblings part.
+    """
+    depth, level = F.size("segments"), F.col("level")
+    steps = (own.withColumns({"depth": depth, "level": F.explode(F.sequence(F.lit(1), depth + 1))})
+             .withColumns({"node": F.concat_ws("/", F.slice("segments", F.lit(1), level - 1)),
+                           "branch": F.concat_ws("/", F.slice("segments", F.lit(1), level))}))
+    branches = steps.groupBy("host", "level", "node", "branch").agg(
+        F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share"))
+    nodes = branches.groupBy("host", "level", "node").agg(F.sum("share").alias("shares"), F.count("share").alias("known"))
+    others = branches.join(nodes.where("known > 0"), ["host", "level", "node"]).select(
+        "host", "level", "branch", (F.col("known") - F.col("share").isNotNull().cast("int")).alias("known"),
+        (F.col("shares") - F.coalesce("share", F.lit(0.0))).alias("shares"))
+    passed = F.array_sort(F.collect_list(F.when(F.col("known") > 0, F.struct("level", "known", "shares"))))
+
+    def drawn(nodes_passed: Column) -> Column:
+        return F.aggregate(nodes_passed, F.lit(0.5), lambda share, at: (at["shares"] + PRIOR * share) / (at["known"] + PRIOR))
+
+    return (steps.join(others, ["host", "level", "branch"], "left")
+            .groupBy("host", "template", "depth").agg(passed.alias("passed"))
+            .select("host", "template", drawn(F.col("passed")).alias("expected"),
+                    drawn(F.filter("passed", lambda at: at["level"] != F.col("depth"))).alias("outside")))
+
+
 def _template_verdicts(paths: DataFrame) -> DataFrame:
     """``paths`` with the verdict of the template that each belongs to."""
     templates = (paths.withColumn("template", F.concat_ws("/", "segments"))
                  .withColumn("parent", F.concat_ws("/", F.slice("segments", F.lit(1), F.size("segments") - 1))))
-    own = templates.groupBy("host", "parent", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
+    own = templates.groupBy("host", "parent", "template", "segments").agg(
+        F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     family = own.groupBy("host", "parent").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
     share, pooled = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all_labelled")
     error = F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("labelled")))
     alike = F.abs(share - pooled) <= SIGNIFICANT * error
-    smoothed = (F.when(alike, (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2))
-                .otherwise((F.col("blocked") + 1) / (F.col("labelled") + 2)))
-    verdicts = own.join(family, ["host", "parent"]).select(
+    smoothed = (F.when(alike, (F.col("all_blocked") + PRIOR * F.col("outside")) / (F.col("all_labelled") + PRIOR))
+                .otherwise((F.col("blocked") + PRIOR * F.col("expected")) / (F.col("labelled") + PRIOR)))
+    verdicts = own.join(family, ["host", "parent"]).join(_expected_shares(own), ["host", "template"]).select(
         "host", "template", F.when(smoothed >= REJECTED_SHARE, "block").otherwise("allow").alias("template_verdict"))
     return templates.join(verdicts, ["host", "template"]).select("host", "shape", "template", "template_verdict")
 
@@ -103,7 +136,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
         F.count("*").alias("urls"), F.count("verdict").alias("labelled"),
         F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
     paths = paths.withColumn("segments", F.split(F.regexp_replace("shape", "^/", ""), "/", LEVELS))
-    verdicts = _template_verdicts(_generalised(paths))
+    verdicts = _template_verdicts(_generalised(paths.checkpoint()).checkpoint())
     return (judged.join(verdicts, ["host", "shape"])
             .withColumn("verdict", F.coalesce("verdict", "template_verdict"))
             .select(*kept.columns, "host", "path", "rule", "template", "verdict"))

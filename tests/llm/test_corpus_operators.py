@@ -134,3 +134,13 @@ def test_url_rules_and_null_urls(spark):
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect()}
     assert found == {0: ("x.a.net", "/en/1", "a.net/en/", "allow"), 1: ("a.net", "/de", "net/", "block"),
                      2: ("banet", "/", None, "allow"), 3: ("", "", None, "allow"), 4: ("", "", None, "allow")}
+
+
+def test_labels_of_several_branches_reach_a_branch_without_labels(spark):
+    rules = [url_filter.UrlRule(f"{host}/{branch}/", verdict) for host, verdict in (("bad.com", "block"), ("good.com", "allow"))
+             for branch in "abc"] + [url_filter.UrlRule("one.com/a/", "block")]
+    urls = [f"http://{host}.com/{branch}/{page}" for host in ("bad", "good", "one") for branch in "abcd" for page in range(9)]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    found = url_filter.judge_urls(pages, rules).where("rule is null").select("host", "template", "verdict").distinct().collect()
+    assert {tuple(r) for r in found} == {("bad.com", "d/#", "block"), ("good.com", "d/#", "allow"), ("one.com", "b/#", "allow"),
+                                         ("one.com", "c/#", "allow"), ("one.com", "d/#", "allow")}
