@@ -25,8 +25,11 @@ from spokestat.llm.labelled_sample import labelled_sample
 
 # Documents of each class that the dictionaries and thresholds are fitted on.
 TRAINING_TEXTS = 2000
-PIECE_BYTES = range(7, 15)
 SHORTEST_MATCH = 4
+# Pieces include the blanks around a word.  A match of the shortest length saves nothing yet.
+PIECE_BYTES = range(SHORTEST_MATCH + 1, 15)
+# A beginning of so many bytes saves enough to stand for its longer forms; a shorter one is held beside them.
+TELLING_ALONE = 7
 # A window is compressed in three copies, as zstandard stores very short input as it is.
 COPIES = 3
 GAP = b" "
@@ -48,7 +51,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         window_log=12, chain_log=12, hash_log=12, search_log=6, min_match=SHORTEST_MATCH, target_length=32,
         strategy=zstandard.STRATEGY_LAZY2, write_content_size=0)
-    dictionary = zstandard.ZstdCompressionDict(content.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # zstandard finds no match that starts in the last eight bytes.
+    dictionary = zstandard.ZstdCompressionDict(content + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -112,7 +116,7 @@ def class_pieces(toxic: list[bytes], ordinary: list[bytes], min_share: float = 0
     shortened = {piece[:size] for piece, count in telling.items() for size in PIECE_BYTES
                  if size < len(piece) and count >= 0.8 * telling.get(piece[:size], math.inf)}
     extended = {piece for piece, count in telling.items() for size in PIECE_BYTES
-                if size < len(piece) and count < 0.8 * telling.get(piece[:size], 0)}
+                if TELLING_ALONE <= size < len(piece) and count < 0.8 * telling.get(piece[:size], 0)}
     pieces = sorted(set(telling) - shortened - extended, key=lambda piece: (-telling[piece], piece))
 
     vocabulary = b"".join(GAP + word + GAP for word in sorted({w for text in ordinary for w in text.lower().split()}))

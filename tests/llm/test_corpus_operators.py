@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from spokestat.llm import chat, decontamination, line_dedup, quality_rules, sentence_pieces, simhash, substring_dedup, url_filter
+from spokestat.llm import chat, decontamination, line_dedup, quality_rules, sentence_pieces, simhash, substring_dedup, toxicity, url_filter
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
 DOCS = "doc_id long, text string, n_words string"
@@ -144,3 +144,11 @@ def test_labels_of_several_branches_reach_a_branch_without_labels(spark):
     found = url_filter.judge_urls(pages, rules).where("rule is null").select("host", "template", "verdict").distinct().collect()
     assert {tuple(r) for r in found} == {("bad.com", "d/#", "block"), ("good.com", "d/#", "allow"), ("one.com", "b/#", "allow"),
                                          ("one.com", "c/#", "allow"), ("one.com", "d/#", "allow")}
+
+
+def test_short_words_tell_toxic_texts():
+    # made-up texts with a made-up insult
+    toxic, ordinary = ([f"w{i} {word} v{i}".encode() for i in range(40)] for word in ("grub", "tree"))
+    assert b" grub " in toxicity.class_pieces(toxic, ordinary)[0]
+    model = toxicity.fit_toxicity([(text, 1) for text in toxic] + [(text, 0) for text in ordinary])
+    assert toxicity.toxicity_of(model, b"what a grub") > 0.5 > toxicity.toxicity_of(model, b"what a tree")
