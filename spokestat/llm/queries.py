@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.llm import (
@@ -57,14 +58,23 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.judge_quality(docs, quality_rules.bucket_weights(docs, good))
 
 
-def piece_round_trip(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
-    """Each document encoded into vocabulary pieces and decoded again."""
+def piece_round_trip(spark: SparkSession, base_dir: str, model_file: str | None = None, count: int = 3) -> DataFrame:
+    """Each document encoded into its ``count`` likeliest segmentations and decoded again.
+
+    ``n_pieces`` and ``text_sha256`` are those of the likeliest; ``exact`` says whether every one gives the text.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.col("text").alias("original"), "text")
-    encoded = sentence_pieces.encode_texts(docs, model_file).drop("text")
-    return sentence_pieces.decode_pieces(encoded, model_file).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
-        (F.col("text") == F.coalesce("original", F.lit(""))).alias("exact"))
+    found = sentence_pieces.encode_texts_nbest(docs, model_file, count).drop("text")
+    for rank in range(count):
+        pieces = F.get("segmentations", F.lit(rank))["pieces"]
+        found = sentence_pieces.decode_pieces(found.withColumn("pieces", pieces), model_file).withColumnRenamed("text", f"text_{rank}")
+    original = F.coalesce("original", F.lit(""))
+    same = [F.coalesce(F.col(f"text_{rank}") == original, F.size("segmentations") <= rank) for rank in range(count)]
+    return found.select(
+        "doc_id", F.size(F.col("segmentations")[0]["pieces"]).cast("long").alias("n_pieces"),
+        F.size("segmentations").cast("long").alias("n_segmentations"),
+        F.sha2(F.col("text_0").cast("binary"), 256).alias("text_sha256"), reduce(Column.__and__, same).alias("exact"))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ class PieceModel:
     byte_score: float
     words: re.Pattern
     remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    remembered_options: dict[tuple[str, int], list[tuple[float, list[int]]]] = field(default_factory=dict)
 
     def words_of(self, text: str) -> list[str]:
         """The words with the spaces before them marked; a literal mark is set apart, to be spelt in bytes."""
@@ -118,19 +119,24 @@ class PieceModel:
 
     def encode_nbest(self, text: str, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` likeliest segmentations of the whole text, as (score, ids), best first."""
-        beams: list[tuple[float, tuple]] = [(0.0, ())]
+        known, words = self.remembered_options, []
         for word in self.words_of(text):
-            options = self.segmentations(word, count)
-            joined = ((score + more, (before, ids)) for score, before in beams for more, ids in options)
-            beams = heapq.nlargest(count, joined, key=lambda beam: beam[0])
-        result = []
-        for score, chain in beams:
-            parts = []
-            while chain:
-                chain, ids = chain
-                parts.append(ids)
-            result.append((score, [i for ids in reversed(parts) for i in ids]))
-        return result
+            options = known.get((word, count))
+            if options is None:
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                options = known[word, count] = self.segmentations(word, count)
+            words.append(options)
+        # A combination with a change that count - 1 single changes beat is beaten by them and by the best one.
+        changes = heapq.nsmallest(count - 1, (
+            (options[0][0] - options[i][0], at, i) for at, options in enumerate(words) for i in range(1, len(options))))
+        beams: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        for loss, at, i in changes:
+            beams += [(lost + loss, chosen | {at: i}) for lost, chosen in beams if at not in chosen]
+            beams = heapq.nsmallest(count, beams, key=lambda beam: beam[0])
+        best = sum(options[0][0] for options in words)
+        return [(best - lost, [number for at, options in enumerate(words) for number in options[chosen.get(at, 0)][1]])
+                for lost, chosen in beams]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode()
@@ -184,6 +190,22 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     return append_columns(docs, "pieces array<int>", compute)
 
 
+def encode_texts_nbest(docs: DataFrame, model_file: str, count: int) -> DataFrame:
+    """``docs`` with ``segmentations``, the (score, pieces) of the ``count`` likeliest of ``text``, best first.
+
+    A text that has fewer gives all it has; null and "" have one without pieces.
+    """
+    with open(model_file, "rb") as file:
+        content = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def compute(texts: list[bytes]) -> dict[str, list]:
+        encode = load_pieces(content.value).encode_nbest
+        return {"segmentations": [[{"score": score, "pieces": ids} for score, ids in encode(text.decode(), count)]
+                                  for text in texts]}
+
+    return append_columns(docs, "segmentations array<struct<score: double, pieces: array<int>>>", compute)
+
+
 def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``text`` put together from its ``pieces``; null pieces give a null text."""
     with open(model_file, "rb") as file:

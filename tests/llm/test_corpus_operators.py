@@ -152,3 +152,18 @@ def test_short_words_tell_toxic_texts():
     assert b" grub " in toxicity.class_pieces(toxic, ordinary)[0]
     model = toxicity.fit_toxicity([(text, 1) for text in toxic] + [(text, 0) for text in ordinary])
     assert toxicity.toxicity_of(model, b"what a grub") > 0.5 > toxicity.toxicity_of(model, b"what a tree")
+
+
+def test_every_document_gets_its_likeliest_segmentations(spark):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["thinking aloud, again and again", "▁ é", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["segmentations"] for r in sentence_pieces.encode_texts_nbest(docs, model_file, 5).collect()}
+    with open(model_file, "rb") as file:
+        model = sentence_pieces.load_pieces(file.read())
+    for i, text in enumerate(texts):
+        assert {model.decode(s["pieces"]) for s in found[i]} == {text or ""}
+    options = [model.segmentations(word, 5) for word in model.words_of(texts[0])]
+    scores = sorted((sum(score for score, _ in chosen) for chosen in itertools.product(*options)), reverse=True)
+    assert [s["score"] for s in found[0]] == pytest.approx(scores[:5])
+    assert len({tuple(s["pieces"]) for s in found[0]}) == 5 and len(found[2]) == len(found[3]) == 1
