@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.llm import (
-    decontamination, line_dedup, quality_classifier, quality_rules, sentence_pieces, simhash, substring_dedup,
-    toxicity, url_filter,
+    decontamination, html_extraction, line_dedup, quality_classifier, quality_rules, ranked_search, sentence_pieces, simhash,
+    source_divergence, substring_dedup, toxicity, url_filter,
 )
 from spokestat.llm.labelled_sample import held_out
 from spokestat.tables import read_table
@@ -104,3 +104,19 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the bytes of passages that also occur elsewhere."""
     cut = substring_dedup.cut_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and each source's most telling terms."""
+    return source_divergence.source_divergence(read_table(spark, base_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and other boilerplate."""
+    found = html_extraction.extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), count=10)
