@@ -14,11 +14,13 @@ import argparse
 import datetime as dt
 import sys
 
-from spokestat.plans import live, queries, scoring
+from spokestat.plans import corrections, live, queries, scoring, stock
+
+QUERY_MODULES = (queries, live, scoring, stock, corrections)
 
 
 def _query(name: str):
-    for module in (queries, live, scoring):
+    for module in QUERY_MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
             return fn
@@ -27,9 +29,10 @@ def _query(name: str):
 
 def _names() -> list[str]:
     skip = {"run_station_catalog_merge", "append_forecasts", "train_and_save", "model_for",
-            "run_batch_scoring"}
+            "run_batch_scoring", "run_stock_ingest", "train_availability_model", "availability_forecasts",
+            "append_availability", "latest_versions", "changed_trips", "run_corrections_merge"}
     out = []
-    for module in (queries, live, scoring):
+    for module in QUERY_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__

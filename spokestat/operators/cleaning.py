@@ -40,12 +40,13 @@ def add_trip_fields(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_trips(raw: DataFrame, source_column: str = "source_file") -> DataFrame:
+def clean_trips(raw: DataFrame, source_column: str = "source_file", keep: tuple[str, ...] = ()) -> DataFrame:
     """The batch cleaner: one row per surviving raw row, repeats kept.
 
     Drops rows missing ride_id, either time or either station id, and rows
     whose duration is not strictly positive.  ``source_column`` names the
     column that identifies the delivering file; it is output as source_file.
+    The columns ``keep`` are passed through.
     """
     parsed = parse_trip_times(raw)
     if source_column != "source_file":
@@ -53,7 +54,7 @@ def clean_trips(raw: DataFrame, source_column: str = "source_file") -> DataFrame
     complete = parsed.dropna(subset=list(REQUIRED_COLUMNS))
     derived = add_trip_fields(complete)
     return (derived.where(F.col("trip_duration_minutes") > 0)
-                   .select(*CLEAN_COLUMNS))
+                   .select(*CLEAN_COLUMNS, *keep))
 
 
 def dedup_order(columns=CLEAN_COLUMNS):

@@ -14,7 +14,7 @@ obs AS (
 latest AS (
   SELECT station_id,
          max_by(station_name, (seen_at, station_name)) FILTER (WHERE station_name IS NOT NULL) AS station_name,
-         max_by((latitude, longitude), (seen_at, latitude, longitude))
+         max_by((latitude, longitude), (seen_at, station_name IS NOT NULL, station_name, latitude, longitude))
              FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS loc,
          count(*) AS observations, min(seen_at) AS first_seen, max(seen_at) AS last_seen
   FROM obs WHERE station_id IS NOT NULL GROUP BY station_id)

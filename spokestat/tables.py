@@ -8,7 +8,7 @@ from spokestat.session import apply_settings
 
 TABLE_NAMES = (
     "rides_raw", "bike_trips", "live_rides", "duration_predictions",
-    "bike_stations", "trip_csv_lines",
+    "bike_stations", "trip_csv_lines", "bike_stock_snapshots",
 )
 
 

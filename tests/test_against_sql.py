@@ -5,11 +5,12 @@ import os
 import pytest
 
 from spokestat.operators import (
-    cleaning_sql, demand_sql, predictions_sql, quality_sql, routes_sql, stations_sql, summaries_sql,
+    cleaning_sql, demand_sql, predictions_sql, quality_sql, routes_sql, stations_sql, stock_sql, summaries_sql,
     usage_sql,
 )
 from spokestat.plans import ingest_sql, live
 from spokestat.plans import queries as q
+from spokestat.plans import stock
 from spokestat.sources import csv_lines_sql
 from spokestat.streaming import live_sql
 from tests.compare import assert_same_rows
@@ -58,6 +59,11 @@ CASES = {
     "duration_density": (q.duration_density, usage_sql.DURATION_DENSITY_SQL),
     "rider_behavior": (q.rider_behavior, usage_sql.RIDER_BEHAVIOR_SQL),
     "seasonal_trends": (q.seasonal_trends, usage_sql.SEASONAL_TRENDS_SQL),
+    "stock_feed_ingest": (stock.stock_feed_ingest, stock_sql.STOCK_FEED_INGEST_SQL),
+    "station_stock_snapshots_report": (stock.station_stock_snapshots_report, stock_sql.STATION_STOCK_SNAPSHOTS_REPORT_SQL),
+    "stock_outages": (stock.stock_outages, stock_sql.STOCK_OUTAGES_SQL),
+    "lost_departures": (stock.lost_departures, stock_sql.LOST_DEPARTURES_SQL),
+    "live_station_status": (stock.live_station_status, stock_sql.LIVE_STATION_STATUS_SQL),
     "rideable_mix_monthly": (q.rideable_mix_monthly, usage_sql.RIDEABLE_MIX_MONTHLY_SQL),
 }
 

@@ -64,7 +64,9 @@ def test_availability_simulation(spark):
     catalog = spark.createDataFrame([("S1", 4), ("S2", 10), ("S3", None)], "station_id string, capacity int")
     out = bike_availability_forecast(_trips(spark, rows), catalog, origin=origin)
     got = {(r.station_id, r.hour): r for r in out.collect()}
-    assert {k[0] for k in got} == {"S1", "S2"}  # S3 has no known capacity
+    assert {k[0] for k in got} == {"S1", "S2", "S3"}
+    # without a known capacity there is no forecast, but a reason
+    assert all(got["S3", hour].expected_bikes_available is None and got["S3", hour].reason for hour in range(24))
     level, cap = 2.0, 4
     for hour in range(24):
         dep = 3.0 if hour == 8 else 0.0
