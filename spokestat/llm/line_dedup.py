@@ -32,12 +32,16 @@ KEYS_PER_SHARD = 200_000
 
 @dataclass
 class LineIndex:
-    """References (key, doc_id, lines), counts (key, n_docs, last_doc), filters (shard, filter), number of shards."""
+    """References (key, doc_id, lines), counts (key, n_docs, last_doc), filters (shard, filter), number of shards.
+
+    ``room`` is the number of keys that the filters were made for.
+    """
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
     shards: int
+    room: int
 
 
 def line_references(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -93,6 +97,15 @@ def _changed_filters(filters: DataFrame, keys: DataFrame, shards: int) -> DataFr
             .applyInPandas(change, "shard int, filter binary"))
 
 
+def _new_filters(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Filters for all keys of ``counts``, the number of shards, and the keys that they have room for."""
+    keys = counts.count()
+    shards = max(1, math.ceil(keys / KEYS_PER_SHARD))
+    none = counts.sparkSession.createDataFrame([], "shard int, filter binary")
+    filters = _changed_filters(none, counts.select("key", F.lit(True).alias("added")), shards)
+    return filters.checkpoint(), shards, max(3 * keys // 2, KEYS_PER_SHARD // 8)
+
+
 def _possibly_known(index: LineIndex, keys: DataFrame) -> DataFrame:
     """The ``keys`` that the filters report; a few of them may be new after all."""
 
@@ -106,26 +119,28 @@ def _possibly_known(index: LineIndex, keys: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, min_chars: int = 40) -> LineIndex:
-    """Index the lines of ``docs`` (doc_id, text)."""
+    """Index the lines of ``docs`` (doc_id, text).  Every row counts as a document, so ids should not repeat."""
     references = line_references(docs, min_chars).checkpoint()
     counts = _count(references).checkpoint()
-    shards = max(1, math.ceil(counts.count() / KEYS_PER_SHARD))
-    none = docs.sparkSession.createDataFrame([], "shard int, filter binary")
-    filters = _changed_filters(none, counts.select("key", F.lit(True).alias("added")), shards)
-    return LineIndex(references, counts, filters.checkpoint(), shards)
+    return LineIndex(references, counts, *_new_filters(counts))
 
 
 def insert_documents(index: LineIndex, docs: DataFrame, min_chars: int = 40) -> LineIndex:
-    """The index with the lines of further documents, whose ids must be new to it."""
+    """The index with the lines of further documents, whose ids must be new to it.
+
+    Filters that have no room for the new keys are made anew from the exact counts.
+    """
     new = line_references(docs, min_chars).checkpoint()
     fresh = _count(new)
     known = index.counts.join(_possibly_known(index, fresh), "key", "left_semi").checkpoint()
     added = fresh.join(known, "key", "left_anti").select("key", F.lit(True).alias("added"))
     merged = (known.union(fresh).groupBy("key")
               .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
-    counts = index.counts.join(known, "key", "left_anti").union(merged)
-    return LineIndex(index.references.union(new), counts.checkpoint(),
-                     _changed_filters(index.filters, added, index.shards).checkpoint(), index.shards)
+    counts = index.counts.join(known, "key", "left_anti").union(merged).checkpoint()
+    references = index.references.union(new)
+    if counts.count() > index.room:
+        return LineIndex(references, counts, *_new_filters(counts))
+    return LineIndex(references, counts, _changed_filters(index.filters, added, index.shards).checkpoint(), index.shards, index.room)
 
 
 def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -135,7 +150,7 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     recounted = _count(references.join(gone, "key", "left_semi")).checkpoint()
     removed = gone.join(recounted, "key", "left_anti").select("key", F.lit(False).alias("added"))
     return LineIndex(references.checkpoint(), index.counts.join(gone, "key", "left_anti").union(recounted).checkpoint(),
-                     _changed_filters(index.filters, removed, index.shards).checkpoint(), index.shards)
+                     _changed_filters(index.filters, removed, index.shards).checkpoint(), index.shards, index.room)
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = 5) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Likeness is the log-likelihood ratio of a document's hashed words and word pairs between
 two multinomials, one counted over trusted documents and one over the whole corpus,
-divided by the number of n-grams so that long and short documents compare.  Everything is
-expressed with built-in functions; only the table of bucket weights, whose size is fixed,
-passes through the driver.
+divided by the number of n-grams so that long and short documents compare.  The corpus is
+counted whole; trusted text is represented by a bounded sample, so that its ids can be sent
+to where the texts are and no text is shuffled.  Everything is expressed with built-in
+functions; only the table of bucket weights, whose size is fixed, passes through the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ BUCKETS = 1 << 14
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Mean log-likelihood ratio below which a document resembles the raw corpus's worst parts too much.
 MIN_RATIO = -0.075
+# Trusted documents that are counted at most: enough for tens of millions of words.
+TRUSTED_DOCS = 50_000
 
 
 def words_of(text: Column) -> Column:
@@ -41,13 +44,15 @@ def _bucket(kind: int) -> Column:
     return (F.pmod(hashed, F.lit(BUCKETS)) + kind * BUCKETS).cast("int")
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def bucket_weights(docs: DataFrame, trusted: DataFrame, trusted_docs: int = TRUSTED_DOCS) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | corpus) of every bucket, with add-one smoothing.
 
-    ``trusted`` has the ``doc_id`` of the documents to resemble.  Without any, all weights are 0.
+    ``trusted`` has the ``doc_id`` of the documents to resemble; of more than ``trusted_docs``,
+    those with the smallest hashes are taken.  Without any, all weights are 0.
     """
+    sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs)
     marked = (docs.select("doc_id", words_of(F.col("text")).alias("words"))
-              .join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left"))
+              .join(F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left"))
     pairs = _pairs(marked, "trusted").where("word is not null")
     counts = (pairs.select("trusted", F.explode(F.array(_bucket(0), F.when(F.col("next_word").isNotNull(), _bucket(1))))
                            .alias("bucket"))

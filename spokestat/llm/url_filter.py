@@ -17,8 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Levels of the tree; what lies deeper belongs to the last level's segment.
-LEVELS = 4
 # A node with more distinct segments than this, which rarely repeat, has variable segments.
 MAX_BRANCHES = 20
 MIN_REPEATS = 5
@@ -57,20 +55,32 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
 
 
 def _generalised(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, segments, urls, blocked, labelled) with segments of crowded nodes replaced by "*"."""
-    for level in range(LEVELS):
+    """``paths`` (host, segments, urls, blocked, labelled) with segments of crowded nodes replaced by "*".
+
+    Goes down the tree level by level.  A node with few paths below it cannot be crowded, nor
+    can those inside it, so its paths are finished; the rest are followed to their last segment.
+    """
+    finished, level = [], 0
+    while True:
         node = F.concat_ws("/", F.slice("segments", 1, level)) if level else F.lit("")
-        segment = F.get("segments", F.lit(level))
-        paths = paths.withColumns({"node": node, "segment": segment})
-        branches = paths.where("segment is not null").groupBy("host", "node", "segment").agg(F.sum("urls").alias("urls"))
-        crowded = (branches.groupBy("host", "node").agg(F.count("*").alias("branches"), F.sum("urls").alias("urls"))
-                   .where((F.col("branches") > MAX_BRANCHES) & (F.col("urls") < MIN_REPEATS * F.col("branches")))
-                   .select("host", "node", F.lit(True).alias("crowded")))
-        general = F.transform("segments", lambda s, i: F.when(i == level, "*").otherwise(s))
-        paths = (paths.join(crowded, ["host", "node"], "left")
-                 .withColumn("segments", F.when(F.col("crowded"), general).otherwise(F.col("segments")))
-                 .drop("node", "segment", "crowded"))
-    return paths
+        paths = paths.withColumns({"node": node, "segment": F.get("segments", F.lit(level))})
+        branches = (paths.where("segment is not null").groupBy("host", "node", "segment")
+                    .agg(F.sum("urls").alias("urls"), F.count("*").alias("paths")))
+        branching = (branches.groupBy("host", "node")
+                     .agg(F.count("*").alias("branches"), F.sum("urls").alias("all_urls"), F.sum("paths").alias("paths"))
+                     .where(F.col("paths") > MAX_BRANCHES)
+                     .select("host", "node", ((F.col("branches") > MAX_BRANCHES) & (F.col("all_urls") < MIN_REPEATS * F.col("branches")))
+                             .alias("crowded")))
+        general = F.concat(F.slice("segments", 1, level), F.array(F.lit("*")),
+                           F.slice("segments", level + 2, F.greatest(F.size("segments"), F.lit(1))))
+        step = (paths.join(branching, ["host", "node"], "left")
+                .withColumn("goes_on", F.col("crowded").isNotNull() & F.col("segment").isNotNull())
+                .withColumn("segments", F.when(F.col("goes_on") & F.col("crowded"), general).otherwise(F.col("segments")))
+                .drop("node", "segment", "crowded").checkpoint())
+        finished.append(step.where("not goes_on").drop("goes_on"))
+        paths, level = step.where("goes_on").drop("goes_on"), level + 1
+        if paths.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
 
 
 def _expected_shares(own: DataFrame) -> DataFrame:
@@ -135,8 +145,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Data
     paths = judged.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count("verdict").alias("labelled"),
         F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
-    paths = paths.withColumn("segments", F.split(F.regexp_replace("shape", "^/", ""), "/", LEVELS))
-    verdicts = _template_verdicts(_generalised(paths.checkpoint()).checkpoint())
+    paths = paths.withColumn("segments", F.split(F.regexp_replace("shape", "^/", ""), "/"))
+    verdicts = _template_verdicts(_generalised(paths))
     return (judged.join(verdicts, ["host", "shape"])
             .withColumn("verdict", F.coalesce("verdict", "template_verdict"))
             .select(*kept.columns, "host", "path", "rule", "template", "verdict"))

@@ -89,6 +89,21 @@ def test_deleting_documents_reverses_their_insertion(spark):
     assert kept == {0: "own 0", 1: "own 1", 2: "own 2", 3: "own 3", 4: line.upper(), 9: None}
 
 
+def test_an_index_grows_with_what_is_inserted(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 80)
+
+    def lines(first, count):
+        return "\n".join(f"made-up line number {i} that is long enough to count" for i in range(first, first + count))
+
+    small = line_dedup.build_index(spark.createDataFrame([(1, lines(0, 10))], "doc_id long, text string"))
+    docs = spark.createDataFrame([(i, lines(5, 3000)) for i in range(2, 6)], "doc_id long, text string")
+    grown = line_dedup.insert_documents(small, docs)
+    assert grown.shards > small.shards
+    assert line_dedup._possibly_known(grown, grown.counts).count() == grown.counts.count() == 3005
+    dropped = {r["doc_id"]: r["n_dropped"] for r in line_dedup.drop_repeated_lines(docs, grown, min_docs=5).collect()}
+    assert dropped == {2: 5, 3: 5, 4: 5, 5: 0}
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs):
     passage = "One two, three four five six seven eight nine TEN eleven"
     items = spark.createDataFrame([(1, passage), (2, "rare word"), (3, None), (4, "--")], "item_id long, text string")
@@ -146,6 +161,24 @@ def test_labels_of_several_branches_reach_a_branch_without_labels(spark):
                                          ("one.com", "c/#", "allow"), ("one.com", "d/#", "allow")}
 
 
+def test_paths_are_generalised_at_every_depth(spark):
+    """Made-up urls whose sixth segment varies, below blocked and allowed branches."""
+    rules = [url_filter.UrlRule("deep.com/a/b/c/d/bad/", "block"), url_filter.UrlRule("deep.com/a/b/c/d/good/", "allow")]
+    names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(60)]
+    urls = [f"http://deep.com/a/b/c/d/{branch}/{name}/end" for branch in ("bad", "good", "other") for name in names]
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r["template"] for r in found} == {f"a/b/c/d/{branch}/*/end" for branch in ("bad", "good", "other")}
+
+
+def test_trusted_ids_are_sampled_within_their_bound(spark, docs):
+    every = docs.select("doc_id")
+    weights = quality_rules.bucket_weights(docs, every)
+    assert max(map(abs, weights)) < 1e-9  # trusting all documents tells nothing
+    few = quality_rules.bucket_weights(docs, every, trusted_docs=2)
+    chosen = every.orderBy(F.xxhash64("doc_id")).limit(2)
+    assert few == quality_rules.bucket_weights(docs, chosen) != weights
+
+
 def test_short_words_tell_toxic_texts():
     # made-up texts with a made-up insult
     toxic, ordinary = ([f"w{i} {word} v{i}".encode() for i in range(40)] for word in ("grub", "tree"))
