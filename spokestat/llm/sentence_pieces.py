@@ -16,9 +16,12 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from array import array
 from dataclasses import dataclass, field
 from functools import cache
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -35,8 +38,19 @@ BYTE_PENALTY = 5.0
 REMEMBERED_WORDS = 200_000
 # Marks a string that no piece begins with.
 NO_PIECE = ()
-# A word takes the spaces before it; anything longer than this is cut, so that a lattice stays small.
-LONGEST_WORD = 256
+# Partial segmentations that a search holds before it keeps only those it can still need.
+HELD_ENTRIES = 64
+# Longer runs without blanks have their pieces looked up again when needed instead of kept.
+KEPT_LATTICE = 256
+
+
+class WordOptions(NamedTuple):
+    """The likeliest segmentation of a word, and what each further one loses against it; ids are packed."""
+
+    score: float
+    ids: bytes
+    next_loss: float
+    others: list[tuple[float, bytes]]
 
 
 @dataclass
@@ -52,23 +66,25 @@ class PieceModel:
     byte_ids: list[int]
     byte_score: float
     words: re.Pattern
+    longest_piece: int
     remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    remembered_options: dict[tuple[str, int], list[tuple[float, list[int]]]] = field(default_factory=dict)
+    remembered_options: dict[int, dict[str, WordOptions]] = field(default_factory=dict)
 
     def words_of(self, text: str) -> list[str]:
         """The words with the spaces before them marked; a literal mark is set apart, to be spelt in bytes."""
         return self.words.findall(text.replace(SPACE, LITERAL_MARK).replace(" ", SPACE))
 
-    def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, tuple[float, list[int]]]]]]:
+    def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, tuple[float, list[int]]]]] | None]:
         """The forward pass: the best score of every prefix, and (start, (score, ids)) of the pieces by their end."""
         look_up, size = self.edges.get, len(word)
-        best, ending = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        best, ending = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)] if size <= KEPT_LATTICE else None
         for start in range(size):
             here, end = best[start], start + 1
             piece = look_up(word[start:end]) or self._spelt(word[start])
             while piece is not NO_PIECE:
                 if piece:
-                    ending[end].append((start, piece))
+                    if ending:
+                        ending[end].append((start, piece))
                     total = here + piece[0]
                     if total > best[end]:
                         best[end] = total
@@ -78,6 +94,11 @@ class PieceModel:
                 piece = look_up(word[start:end], NO_PIECE)
         return best, ending
 
+    def _pieces_ending(self, word: str, end: int) -> list[tuple[int, tuple[float, list[int]]]]:
+        """(start, (score, ids)) of the pieces that end at one position."""
+        found = [(start, self.edges.get(word[start:end])) for start in range(max(0, end - self.longest_piece), end)]
+        return [(start, piece or self._spelt(word[start])) for start, piece in found if piece or start == end - 1]
+
     def _spelt(self, character: str) -> tuple[float, list[int]]:
         ids = [self.byte_ids[b] for b in (SPACE if character == LITERAL_MARK else character).encode()]
         return self.byte_score * len(ids), ids
@@ -86,6 +107,8 @@ class PieceModel:
         """Up to ``count`` (score, ids) of a word of ``words_of``, best first.
 
         The backward search follows only the positions that a segmentation in demand passes.
+        Every entry of its heap can be completed at exactly its bound, so no more than the
+        best ``count`` entries are ever needed, however long the word is.
         """
         best, ending = self._lattice(word)
         # (negated score of the best completion, order of entry, position, score so far, pieces after the position)
@@ -99,9 +122,11 @@ class PieceModel:
                     ids += piece
                 found.append((behind, ids))
                 continue
-            for start, (score, piece) in ending[position]:
+            for start, (score, piece) in ending[position] if ending else self._pieces_ending(word, position):
                 entered += 1
                 heapq.heappush(heap, (-(best[start] + score + behind), entered, start, score + behind, (piece, after)))
+            if len(heap) > HELD_ENTRIES:
+                heap = heapq.nsmallest(count, heap)
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -117,26 +142,37 @@ class PieceModel:
             ids += found
         return ids
 
-    def encode_nbest(self, text: str, count: int) -> list[tuple[float, list[int]]]:
+    def _options(self, word: str, count: int) -> WordOptions:
+        (score, ids), *others = self.segmentations(word, count)
+        losses = [(score - other, array("i", numbers).tobytes()) for other, numbers in others]
+        return WordOptions(score, array("i", ids).tobytes(), losses[0][0] if losses else math.inf, losses)
+
+    def encode_nbest(self, text: str, count: int) -> list[tuple[float, np.ndarray]]:
         """The ``count`` likeliest segmentations of the whole text, as (score, ids), best first."""
-        known, words = self.remembered_options, []
+        known, words = self.remembered_options.setdefault(count, {}), []
         for word in self.words_of(text):
-            options = known.get((word, count))
+            options = known.get(word)
             if options is None:
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                options = known[word, count] = self.segmentations(word, count)
+                options = known[word] = self._options(word, count)
             words.append(options)
-        # A combination with a change that count - 1 single changes beat is beaten by them and by the best one.
-        changes = heapq.nsmallest(count - 1, (
-            (options[0][0] - options[i][0], at, i) for at, options in enumerate(words) for i in range(1, len(options))))
-        beams: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for loss, at, i in changes:
-            beams += [(lost + loss, chosen | {at: i}) for lost, chosen in beams if at not in chosen]
+        # A combination with a change that count - 1 single changes beat is beaten by them and by the best one,
+        # so only the count - 1 words with the cheapest changes can differ from the best.
+        losses = np.fromiter((options.next_loss for options in words), float, len(words))
+        cheapest = np.argpartition(losses, count - 1)[:count - 1] if len(words) >= count else np.arange(len(words))
+        changes = sorted((loss, at, ids) for at in cheapest.tolist() for loss, ids in words[at].others)[:count - 1]
+        beams: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for loss, at, ids in changes:
+            beams += [(lost + loss, chosen | {at: ids}) for lost, chosen in beams if at not in chosen]
             beams = heapq.nsmallest(count, beams, key=lambda beam: beam[0])
-        best = sum(options[0][0] for options in words)
-        return [(best - lost, [number for at, options in enumerate(words) for number in options[chosen.get(at, 0)][1]])
-                for lost, chosen in beams]
+        best, parts, found = sum(options.score for options in words), [options.ids for options in words], []
+        for lost, chosen in beams:
+            changed = parts.copy() if chosen else parts
+            for at, ids in chosen.items():
+                changed[at] = ids
+            found.append((best - lost, np.frombuffer(b"".join(changed), np.int32)))
+        return found
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode()
@@ -166,13 +202,13 @@ def load_pieces(content: bytes) -> PieceModel:
     for piece in list(edges):
         for end in range(1, len(piece)):
             edges.setdefault(piece[:end])
-    return PieceModel(edges, texts, byte_ids, byte_score, word_pattern(joined))
+    return PieceModel(edges, texts, byte_ids, byte_score, word_pattern(joined), max(map(len, edges)))
 
 
 def word_pattern(joined: set[str]) -> re.Pattern:
     """Splits a marked text before words, and around ASCII characters that are in no longer piece (``joined``)."""
     alone = "".join(re.escape(chr(code)) for code in range(128) if chr(code) not in joined)
-    return re.compile(rf"{SPACE}*[^{SPACE}{alone}]{{1,{LONGEST_WORD}}}|{SPACE}+" + (f"|[{alone}]" if alone else ""))
+    return re.compile(rf"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -214,6 +250,6 @@ def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     @F.pandas_udf("string")
     def decode(pieces: pd.Series) -> pd.Series:
         model = load_pieces(content.value)
-        return pieces.map(lambda ids: None if ids is None else model.decode(ids))
+        return pieces.map(lambda ids: None if ids is None else model.decode(ids.tolist()))
 
     return docs.withColumn("text", decode("pieces"))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from spokestat.llm.arrow_text import bounded_batches, texts_of
 
 SHARE_SCALE = 1_000_000_000
-# Counted terms that a task holds before it hands them on, and nodes of a tree before it is summed up.
-HELD_TERMS = 300_000
-HELD_NODES = 500_000
+# Counted terms that a task holds before it hands them on, and about how many steps of paths go into one tree.
+HELD_TERMS = 600_000
+HELD_STEPS = 1_000_000
 
 _LETTERS = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") | frozenset(range(128, 256))
 _TO_TERMS = bytes(b if b in _LETTERS else ord(" ") for b in range(256)).lower()
@@ -72,38 +72,34 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 
 class SharedPaths:
-    """A frequent-pattern tree over the shares of terms, and the corrections that its nodes call for."""
+    """A frequent-pattern tree over the shares of terms, and the corrections that its nodes call for.
+
+    A path is an array of (source number, share, share of an unused term) rows, in order of source.
+    """
 
     def __init__(self) -> None:
         self.nodes: dict[tuple, int] = {}
         self.parent: list[int] = []
-        self.source: list[int] = []
-        self.share: list[int] = []
-        self.unused_share: list[int] = []
         self.terms: list[int] = []
-
-    def insert(self, root: int, path: list[tuple[int, int, int]]) -> None:
-        """Add one term: the (source number, share, share of an unused term) of its sources, in order.
-
-        ``root`` is a negative number that stands for the language.
-        """
-        at = root
-        for source, share, unused in path:
-            key = (at, source, share)
-            at = self.nodes.get(key, -1)
-            if at < 0:
-                at = self.nodes[key] = len(self.parent)
-                self.parent.append(key[0])
-                self.source.append(source)
-                self.share.append(share)
-                self.unused_share.append(unused)
+        self.steps: list[tuple[int, int, int]] = []
+
+    def insert(self, path: np.ndarray, terms: int) -> None:
+        """Add ``terms`` terms that have the same path."""
+        at = -1
+        for step in map(tuple, path.tolist()):
+            node = self.nodes.setdefault((at, step), len(self.parent))
+            if node == len(self.parent):
+                self.parent.append(at)
+                self.steps.append(step)
                 self.terms.append(0)
-            self.terms[at] += 1
+            self.terms[node] += terms
+            at = node
 
     def corrections(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(source, other source, correction) sums, from each node and its ancestors."""
-        parent, source, share, unused, terms = (np.array(column, np.int64) for column in (
-            self.parent, self.source, self.share, self.unused_share, self.terms))
+        parent, terms = np.array(self.parent, np.int64), np.array(self.terms, np.int64)
+        source, share, unused = np.array(self.steps, np.int64).reshape(-1, 3).T
+        sources = source.max(initial=0) + 1
         node = np.arange(len(parent))
         above = parent.copy()
         while True:
@@ -113,10 +109,10 @@ class SharedPaths:
             for a, b in ((node, above), (above, node)):
                 change = (distance(share[a], share[b]) - distance(share[a], unused[b])
                           - distance(unused[a], share[b]) + distance(unused[a], unused[b])) * terms[node]
-                pairs, group = np.unique(np.stack([source[a], source[b]]), axis=1, return_inverse=True)
-                total = np.zeros(pairs.shape[1], np.int64)
-                np.add.at(total, group.ravel(), change)
-                yield pairs[0], pairs[1], total
+                pairs, group = np.unique(source[a] * sources + source[b], return_inverse=True)
+                total = np.zeros(len(pairs), np.int64)
+                np.add.at(total, group, change)
+                yield pairs // sources, pairs % sources, total
             above = parent[above]
 
 
@@ -125,26 +121,34 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _shared_term_corrections(rows: DataFrame) -> DataFrame:
-    """(lang, source, item, value) sums over terms that both sources use; ``rows`` has one term's ``path`` per row."""
-    def summed(tree: SharedPaths, groups: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """(group, other, value) sums over terms that both groups use; ``rows`` has one term's ``path`` per row."""
+    def summed(paths: Counter, groups: list[int]) -> Iterator[pa.RecordBatch]:
+        tree = SharedPaths()
+        for path, terms in paths.items():
+            tree.insert(np.frombuffer(path, np.int64).reshape(-1, 3), terms)
+        names = np.array(groups, np.int64)
         for first, second, value in tree.corrections():
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([groups[i][0] for i in first], pa.string()),
-                "source": pa.array([groups[i][1] for i in first], pa.string()),
-                "item": pa.array([groups[i][1] for i in second], pa.string()), "value": pa.array(value)})
+            yield pa.RecordBatch.from_arrays([pa.array(names[first]), pa.array(names[second]), pa.array(value)],
+                                             ["group", "other", "value"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, numbers, roots = SharedPaths(), {}, {}
+        paths, steps, numbers = Counter(), 0, {}
         for batch in batches:
-            for lang, path in zip(batch.column("lang").to_pylist(), batch.column("path").to_pylist(), strict=True):
-                tree.insert(roots.setdefault(lang, -1 - len(roots)),
-                            [(numbers.setdefault((lang, s["source"]), len(numbers)), s["share"], s["unused"]) for s in path])
-            if len(tree.parent) > HELD_NODES:
-                yield from summed(tree, list(numbers))
-                tree = SharedPaths()
-        yield from summed(tree, list(numbers))
-
-    return rows.select("lang", "path").mapInArrow(run, "lang string, source string, item string, value long")
+            column = batch.column(0)
+            group, share, unused = (field.to_numpy(zero_copy_only=False) for field in column.flatten().flatten())
+            present, at = np.unique(group, return_inverse=True)
+            number = np.array([numbers.setdefault(g, len(numbers)) for g in present.tolist()], np.int64)
+            table = np.stack([number[at], share, unused], axis=1) if len(group) else np.zeros((0, 3), np.int64)
+            ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+            before = len(paths)
+            paths.update([table[start:end].tobytes() for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)])
+            steps += (len(paths) - before) * len(table) // max(1, len(ends))
+            if steps > HELD_STEPS:
+                yield from summed(paths, list(numbers))
+                paths, steps = Counter(), 0
+        yield from summed(paths, list(numbers))
+
+    return rows.select("path").mapInArrow(run, "group long, other long, value long")
 
 
 def _share(uses: str | int) -> Column:
@@ -183,11 +187,16 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     # A language without kept terms has null shares here.
     groups = (docs.select("lang", "source").distinct().join(langs, "lang", "left")
               .join(uses.groupBy("lang", "source").agg(F.sum("uses").alias("total")), ["lang", "source"], "left")
-              .fillna(0, "total").withColumn("unused", _share(0)).drop("lang_total").checkpoint())
+              .fillna(0, "total").withColumn("unused", _share(0)).drop("lang_total")
+              .withColumn("group", F.monotonically_increasing_id()).checkpoint())
     shares = (uses.join(groups, ["lang", "source"]).withColumn("share", _share("uses"))
-              .select("lang", "source", "term", "lang_uses", "share", "unused"))
+              .select("lang", "source", "term", "lang_uses", "share", "unused", "group"))
 
-    paths = shares.groupBy("lang", "term").agg(F.array_sort(F.collect_list(F.struct("source", "share", "unused"))).alias("path"))
+    paths = shares.groupBy("lang", "term").agg(F.array_sort(F.collect_list(F.struct("group", "share", "unused"))).alias("path"))
+    named = groups.select("group", "lang", "source")
+    used_by_both = (_shared_term_corrections(paths).groupBy("group", "other").agg(F.sum("value").alias("value"))
+                    .join(named, "group").join(named.select(F.col("group").alias("other"), F.col("source").alias("item")), "other")
+                    .select("lang", "source", "item", "value"))
     others = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("other_unused"))
     unused_by_all = (groups.join(others, "lang").where("source != item")
                      .select("lang", "source", "item",
@@ -200,7 +209,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     as_item = used_by_one.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
                                  ((_distance("other_unused", "share") - _distance("other_unused", "unused"))
                                   * F.col("terms")).alias("value"))
-    pairs = (unused_by_all.union(as_source).union(as_item).union(_shared_term_corrections(paths))
+    pairs = (unused_by_all.union(as_source).union(as_item).union(used_by_both)
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
     telling = (shares.join(langs.withColumnRenamed("lang_total", "total"), "lang")

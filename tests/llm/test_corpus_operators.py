@@ -132,7 +132,22 @@ def test_pieces_decode_to_the_text_and_come_in_order_of_score():
         assert model.decode(model.encode(text)) == text
     best = model.encode_nbest("thinking aloud", 6)
     assert [s for s, _ in best] == sorted((s for s, _ in best), reverse=True)
-    assert best[0][1] == model.encode("thinking aloud") and len({tuple(ids) for _, ids in best}) == 6
+    assert best[0][1].tolist() == model.encode("thinking aloud") and len({tuple(ids) for _, ids in best}) == 6
+
+
+def test_long_runs_without_blanks_get_their_likeliest_pieces(monkeypatch):
+    """A made-up run of 600 characters scores as well as any way of putting its halves together."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = sentence_pieces.load_pieces(file.read())
+    run = "".join(WORDS[i * i % 11] for i in range(140))[:600]
+    (word,) = model.words_of(run)
+    found = model.segmentations(word, 4)
+    assert model.decode(found[0][1]) == run
+    parts = [model.segmentations(word[:cut], 1)[0][0] + model.segmentations(word[cut:], 1)[0][0] for cut in range(240, 270)]
+    assert found[0][0] >= max(parts) - 1e-9 and found[0][0] > min(parts)
+    monkeypatch.setattr(sentence_pieces, "KEPT_LATTICE", 1000)
+    monkeypatch.setattr(sentence_pieces, "HELD_ENTRIES", 10 ** 9)
+    assert [score for score, _ in model.segmentations(word, 4)] == pytest.approx([score for score, _ in found])
 
 
 def test_measures_of_odd_texts(spark, docs):

@@ -52,9 +52,9 @@ def made_up_docs():
     return rows
 
 
-@pytest.mark.parametrize("held", [1, 500_000])
+@pytest.mark.parametrize("held", [1, 1_000_000])
 def test_distances_match_a_term_by_term_sum(spark, monkeypatch, held):
-    monkeypatch.setattr(source_divergence, "HELD_NODES", held)
+    monkeypatch.setattr(source_divergence, "HELD_STEPS", held)
     monkeypatch.setattr(source_divergence, "HELD_TERMS", held)
     rows = made_up_docs()
     found = audit(spark.createDataFrame(rows, SCHEMA).repartition(3), top_terms=4).collect()
