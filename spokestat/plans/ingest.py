@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spokestat.operators.cleaning import clean_trips, deduplicate_trips
 from spokestat.operators.quality import latest_file_scan
 from spokestat.schemas import CLEAN_COLUMNS, WAREHOUSE_COLUMNS
+from spokestat.sources.per_file import replace_per_file
 from spokestat.sources.warehouse import (
     append_trips, create_trip_table, fits_limits, max_id, read_trip_table, stamp, staged_with_ids,
     too_long_columns, with_new_ids,
@@ -90,15 +91,12 @@ def constrained_load_violations(latest_cleaned: DataFrame, warehouse: DataFrame)
     return repeated.unionByName(loaded).unionByName(too_long)
 
 
-def write_cleaned_copies(cleaned: DataFrame, out_dir: str) -> None:
-    """One cleaned CSV copy per source file, with header, replacing an earlier copy.
+def write_cleaned_copies(cleaned: DataFrame, raw: DataFrame, out_dir: str) -> None:
+    """One cleaned CSV copy per source file of ``raw``, with header, replacing an earlier copy.
 
-    Dynamic partition overwrite replaces only the files being written.
+    The copies of other files stay.  A file that no longer has clean rows gets an empty copy.
     """
-    (cleaned.select(*CLEAN_COLUMNS).write
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file").mode("overwrite")
-            .option("header", True).csv(out_dir))
+    replace_per_file(cleaned.select(*CLEAN_COLUMNS), raw, out_dir, "source_file", "csv", header=True)
 
 
 def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, cleaned_dir: str,
@@ -111,7 +109,7 @@ def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, c
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     cleaned = clean_trips(raw).persist()
     try:
-        write_cleaned_copies(cleaned, cleaned_dir)
+        write_cleaned_copies(cleaned, raw, cleaned_dir)
         create_trip_table(spark, warehouse_path)
         # Keyed by load and replaced as a unit: a retried load does not double it, and
         # another load of the same day keeps its own rows.

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.ml.duration_model import fit_duration_model, load_model, save_model, score_unscored
-from spokestat.schemas import PREDICTION_COLUMNS
 from spokestat.session import run_dir
 from spokestat.tables import read_table
 
@@ -69,19 +68,14 @@ def run_batch_scoring(spark: SparkSession, trips: DataFrame, predictions_path: s
     """
     from pyspark.sql import Observation
 
+    from spokestat.sources.predictions import PREDICTION_SCHEMA, append_predictions, read_predictions
     from spokestat.sources.warehouse import table_exists
 
-    log_df = (spark.read.parquet(predictions_path) if table_exists(spark, predictions_path)
-              else spark.createDataFrame([], _log_schema()))
+    log_df = (read_predictions(spark, predictions_path) if table_exists(spark, predictions_path)
+              else spark.createDataFrame([], PREDICTION_SCHEMA))
     rows = score_unscored(load_model(model_path), trips, log_df, model_version, batch_id, scored_at)
     obs = Observation("batch_scoring")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(predictions_path)
+    append_predictions(rows.observe(obs, F.count(F.lit(1)).alias("n")), predictions_path)
     n = int(obs.get.get("n", 0))
     log.info("batch scoring appended %d predictions", n)
     return n
-
-
-def _log_schema() -> str:
-    types = {"ride_duration": "double", "predicted_duration": "double", "batch_id": "bigint",
-             "predicted_at": "timestamp"}
-    return ", ".join(f"{c} {types.get(c, 'string')}" for c in PREDICTION_COLUMNS)

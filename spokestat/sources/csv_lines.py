@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokestat.functions.missing import null_if_missing
 from spokestat.schemas import COORDINATE_COLUMNS, TRIP_COLUMNS
+from spokestat.sources.per_file import replace_per_file
 
 # One field and its leading comma: a quoted field (closing quote optional at
 # the end of the line, text after it kept) or unquoted text.  The line is
@@ -90,9 +91,8 @@ def csv_line_rejects(lines: DataFrame) -> DataFrame:
 def load_csv_lines(lines: DataFrame, accepted_path: str, rejects_path: str) -> None:
     """Write the parsed trip rows, and quarantine unreadable lines with their reason.
 
-    Both outputs are keyed by file name and replace only the files loaded, so
-    reloading a file does not duplicate its rows.
+    Both outputs are keyed by file name and replace those of the files loaded, so
+    reloading a corrected file leaves none of its earlier rows and rejects.
     """
     for df, path in ((csv_scan(lines), accepted_path), (csv_line_rejects(lines), rejects_path)):
-        (df.write.option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
-           .mode("overwrite").parquet(path))
+        replace_per_file(df, lines, path, "file_name", "parquet")

@@ -48,7 +48,7 @@ def cleaned_live(live: DataFrame) -> DataFrame:
 
 def candidates(live: DataFrame) -> DataFrame:
     """One cleaned row per ride: the first to arrive."""
-    order = [F.col("arrived_at")] + dedup_order()
+    order = [F.col("arrived_at"), F.col("source_file")] + dedup_order()
     return pick_first(cleaned_live(live), ["ride_id"], order, list(CLEAN_COLUMNS) + ["arrived_at"])
 
 

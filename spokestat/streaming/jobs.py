@@ -11,12 +11,16 @@ Every query has its own checkpoint under ``checkpoint_root``.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokestat.sources.predictions import replace_predictions
 from spokestat.streaming.features import stream_features
 from spokestat.streaming.scoring import accuracy_windows, live_station_summary, score, stream_rejects
 from spokestat.streaming.source import live_trip_stream
@@ -32,18 +36,20 @@ class LiveScoringQueries:
     station_summary: StreamingQuery
     accuracy: StreamingQuery
     console: StreamingQuery | None
+    predictions: StreamingQuery | None = None
 
     def all(self) -> list[StreamingQuery]:
         return [q for q in (self.scoring, self.rejects, self.station_summary, self.accuracy,
-                            self.console) if q is not None]
+                            self.console, self.predictions) if q is not None]
 
     def process_available(self) -> None:
         """Drain the input available now: scoring first, then the views fed by it."""
         for q in (self.scoring, self.rejects, self.console):
             if q is not None:
                 q.processAllAvailable()
-        for q in (self.station_summary, self.accuracy):
-            q.processAllAvailable()
+        for q in (self.station_summary, self.accuracy, self.predictions):
+            if q is not None:
+                q.processAllAvailable()
 
     def await_any_termination(self, spark: SparkSession) -> None:
         """Block until any of the queries ends (or fails), then stop the rest."""
@@ -65,8 +71,11 @@ def start_live_scoring(spark: SparkSession, source_dir: str, scored_path: str, r
                        checkpoint_root: str, model: PipelineModel | None = None,
                        model_version: str = "distance-baseline", max_files_per_trigger: int = 1,
                        file_name_prefix: str = "", trigger: dict | None = None,
-                       console: bool = False) -> LiveScoringQueries:
-    """Start the scoring, rejects, live-view and (optionally) console queries."""
+                       console: bool = False, predictions_path: str | None = None) -> LiveScoringQueries:
+    """Start the scoring, rejects, live-view and (optionally) console queries.
+
+    With ``predictions_path``, predictions also go to the log shared with batch scoring.
+    """
     live = live_trip_stream(spark, source_dir, max_files_per_trigger, file_name_prefix)
     featured = stream_features(live)
     scored = score(featured, model, model_version)
@@ -99,7 +108,24 @@ def start_live_scoring(spark: SparkSession, source_dir: str, scored_path: str, r
                         .queryName(ACCURACY_VIEW).outputMode("complete")
                         .option("checkpointLocation", f"{checkpoint_root}/{ACCURACY_VIEW}"),
                         trigger, "30 seconds").start()
-    return LiveScoringQueries(scoring, rejects, station, accuracy, echo)
+    shared = None
+    if predictions_path:
+        shared = _trigger(scored_stream.writeStream.foreachBatch(_shared_log_writer(predictions_path, checkpoint_root))
+                          .option("checkpointLocation", f"{checkpoint_root}/predictions"), trigger, "30 seconds").start()
+    return LiveScoringQueries(scoring, rejects, station, accuracy, echo, shared)
+
+
+def _shared_log_writer(path: str, checkpoint_root: str) -> Callable[[DataFrame, int], None]:
+    """Writes micro-batches to the shared prediction log.
+
+    Micro-batches count from 0 in every checkpoint, so their ids begin with a number for it.
+    """
+    first = zlib.crc32(checkpoint_root.encode()) << 31
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_predictions(batch.withColumn("batch_id", F.lit(first + batch_id).cast("long")), path)
+
+    return write
 
 
 def start_event_time_windows(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,

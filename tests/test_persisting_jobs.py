@@ -11,6 +11,8 @@ from spokestat.operators.quality import check_quality, quality_report
 from spokestat.operators.stations import station_dimension, station_dimension_merge
 from spokestat.operators.cleaning import clean_trips, deduplicate_trips
 from spokestat.plans import queries
+from spokestat.plans.ingest import write_cleaned_copies
+from spokestat.schemas import TRIP_COLUMNS
 from spokestat.sources.catalog import current_version, read_station_catalog, replace_station_catalog
 from spokestat.sources.csv_lines import load_csv_lines
 from spokestat.tables import read_table
@@ -27,6 +29,31 @@ def test_csv_lines_load_twice_without_duplicates(spark, tiny_dir, scratch):
     assert spark.read.parquet(ok).count() == n > 0
 
 
+def test_a_corrected_file_leaves_no_earlier_rows_or_rejects(spark, scratch):
+    # made-up deliveries: the first has a line with too few fields, the second is clean, the third empty
+    header = ",".join(TRIP_COLUMNS)
+    trip = "R1,classic_bike,2026-01-05 10:00:00,2026-01-05 10:20:00,Ash,A,Birch,B,1,1,1,1,member"
+    ok, bad = os.path.join(scratch, "ok"), os.path.join(scratch, "bad")
+
+    def load(*lines):
+        rows = [("a b=1.csv", i, line) for i, line in enumerate((header, *lines), 1)]
+        load_csv_lines(spark.createDataFrame(rows, "file_name string, line_number bigint, line string"), ok, bad)
+        return spark.read.parquet(ok).count(), spark.read.parquet(bad).count()
+
+    assert [load(trip, "cut,short"), load(trip, trip), load(), load()] == [(1, 1), (2, 0), (0, 0), (0, 0)]
+
+
+def test_a_file_without_clean_trips_gets_an_empty_copy(spark, tiny_dir, scratch):
+    raw = read_table(spark, tiny_dir, "rides_raw")
+    name = raw.first().source_file
+    out = os.path.join(scratch, "cleaned")
+    write_cleaned_copies(clean_trips(raw), raw, out)
+    others = spark.read.option("header", True).csv(out).where(F.col("source_file") != name).count()
+    emptied = raw.where(F.col("source_file") == name).withColumn("ride_id", F.lit(None).cast("string"))
+    write_cleaned_copies(clean_trips(emptied), emptied, out)
+    assert spark.read.option("header", True).csv(out).count() == others > 0
+
+
 def test_catalog_replace_and_remerge_keeps_all(spark, small_dir, scratch):
     root = os.path.join(scratch, "catalog")
     replace_station_catalog(spark, read_table(spark, small_dir, "bike_stations"), root)

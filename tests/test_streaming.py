@@ -10,11 +10,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from spokestat.operators.predictions import accuracy_metrics
 from spokestat.schemas import LIVE_COLUMNS
+from spokestat.sources.predictions import read_predictions, replace_predictions
 from spokestat.streaming import dedup, event_time, ingest
 from spokestat.streaming.features import stream_features
 from spokestat.streaming.jobs import ACCURACY_VIEW, STATION_VIEW, start_live_scoring
-from spokestat.streaming.scoring import accuracy_windows, live_station_summary, score, stream_rejects
+from spokestat.streaming.scoring import accuracy_windows, live_station_summary, prediction_rows, score, stream_rejects
 from spokestat.streaming.source import live_trip_stream
 from tests.compare import normalized_rows, spark_frame
 from tests.live_files import trip, write_live_file
@@ -75,11 +77,20 @@ def test_live_scoring_equals_batch_and_survives_restart(spark, live_dir, scratch
     rejects_path = os.path.join(scratch, "rejects")
     ck = os.path.join(scratch, "ck")
     run = start_live_scoring(spark, live_dir, scored_path, rejects_path, ck,
-                             file_name_prefix="live/", trigger={"availableNow": True})
+                             file_name_prefix="live/", trigger={"availableNow": True}, console=True,
+                             predictions_path=os.path.join(scratch, "predictions"))
     for q in run.all():
         q.awaitTermination()
     batch_featured = stream_features(_batch_read(spark, live_dir))
     batch_scored = score(batch_featured)
+    shared = read_predictions(spark, os.path.join(scratch, "predictions"))
+    _same(shared.drop("batch_id"), prediction_rows(batch_scored))
+    # the same reports read both scorers' rows; a replayed batch adds none
+    assert accuracy_metrics(shared).select("writer").collect() == [("stream",)]
+    batch_id, before = shared.first().batch_id, shared.count()
+    replayed = spark.createDataFrame(shared.where(shared.batch_id == batch_id).collect(), shared.schema)
+    replace_predictions(replayed, os.path.join(scratch, "predictions"))
+    assert read_predictions(spark, os.path.join(scratch, "predictions")).count() == before
     streamed = spark.read.parquet(scored_path)
     _same(streamed, batch_scored)
     _same(spark.read.parquet(rejects_path), stream_rejects(batch_featured))
