@@ -20,7 +20,6 @@ nothing.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +30,8 @@ from spokestat.operators.cleaning import (
 from spokestat.operators.ordering import pick_first
 from spokestat.schemas import CLEAN_COLUMNS, WAREHOUSE_COLUMNS
 from spokestat.sources.warehouse import (
-    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, stamp, table_exists,
-    with_new_ids,
+    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, staged_with_ids, stamp,
+    table_exists, with_new_ids,
 )
 
 log = logging.getLogger(__name__)
@@ -114,11 +113,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse_path: str, ind
         fresh = first if seen is None else first.join(seen, "ride_id", "left_anti")
         (fresh.where(~fits_limits()).select("ride_id", "bucket")
               .write.partitionBy("bucket").mode("append").parquet(rejected_path))
-        rows = with_new_ids(stamp(fresh.where(fits_limits()), F.col("arrived_at")), high)
-        # The ids depend on the table being appended to, so stage the batch first.
-        staged = f"{warehouse_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        rows.select(*WAREHOUSE_COLUMNS).write.parquet(staged)
-        return append_trips(spark.read.parquet(staged), warehouse_path)
+        # The ids follow those of the table being appended to, so the batch is staged first.
+        with staged_with_ids(stamp(fresh.where(fits_limits()), F.col("arrived_at")), warehouse_path, high) as rows:
+            return append_trips(rows, warehouse_path)
     finally:
         first.unpersist()
 
