@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spokestat.operators.cleaning import clean_trips, dedup_order
 from spokestat.schemas import CLEAN_COLUMNS, TRIP_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 from spokestat.session import shared_dir
-from spokestat.sources.warehouse import PARTITION_COLUMNS, fits_limits, read_trip_table, too_long_columns
+from spokestat.sources.warehouse import PARTITION_COLUMNS, fits_limits, read_trip_table, sole_writer, too_long_columns
 from spokestat.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -63,29 +63,30 @@ def run_corrections_merge(spark: SparkSession, raw: DataFrame, warehouse_path: s
     The new contents of a partition are complete in the shared folder before it is replaced.
     """
     shared_dir(spark)
-    warehouse = read_trip_table(spark, warehouse_path)
-    changed = changed_trips(raw, warehouse, merged_at).withColumn("old_month", F.struct(
-        F.year("loaded.started_at").alias("year"), F.month("loaded.started_at").alias("month"))).checkpoint()
-    (changed.where(~fits_limits()).select(*TRIP_COLUMNS, "source_file", "file_modified_at", too_long_columns().alias("broken_limits"),
-                                          F.date_format("updated_at", "yyyyMMdd'T'HHmmss").alias("merge"))
-     .write.option("partitionOverwriteMode", "dynamic").partitionBy("merge").mode("overwrite").parquet(quarantine_path))
-    updates = changed.where(fits_limits())
-    months = sorted({(m.year, m.month) for (m,) in updates.select(F.explode(F.array(
-        "old_month", F.struct("year", "month")))).distinct().collect()})
-    if not months:
-        log.info("no trip was corrected")
-        return 0
-    in_months = reduce(Column.__or__, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
-    merged = (warehouse.where(in_months).join(updates.select("id"), "id", "left_anti")
-              .unionByName(updates.select(*WAREHOUSE_COLUMNS)).select(*WAREHOUSE_COLUMNS).checkpoint())
-    (merged.repartition(*PARTITION_COLUMNS, F.pmod("id", F.lit(8))).write.option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(warehouse_path))
-    # A month that lost its last trip gets no new files, so it is replaced by an empty one.
-    left = {(row.year, row.month) for row in merged.select("year", "month").distinct().collect()}
-    stored = [f for f in WAREHOUSE_SCHEMA if f.name not in PARTITION_COLUMNS]
-    for year, month in set(months) - left:
-        (spark.createDataFrame([], type(WAREHOUSE_SCHEMA)(stored)).write.mode("overwrite")
-         .parquet(f"{warehouse_path.rstrip('/')}/year={year}/month={month}"))
-    count = updates.count()
-    log.info("%d trips corrected in %d months", count, len(months))
-    return count
+    with sole_writer(spark, warehouse_path):
+        warehouse = read_trip_table(spark, warehouse_path)
+        changed = changed_trips(raw, warehouse, merged_at).withColumn("old_month", F.struct(
+            F.year("loaded.started_at").alias("year"), F.month("loaded.started_at").alias("month"))).checkpoint()
+        (changed.where(~fits_limits()).select(*TRIP_COLUMNS, "source_file", "file_modified_at", too_long_columns().alias("broken_limits"),
+                                              F.date_format("updated_at", "yyyyMMdd'T'HHmmss").alias("merge"))
+         .write.option("partitionOverwriteMode", "dynamic").partitionBy("merge").mode("overwrite").parquet(quarantine_path))
+        updates = changed.where(fits_limits())
+        months = sorted({(m.year, m.month) for (m,) in updates.select(F.explode(F.array(
+            "old_month", F.struct("year", "month")))).distinct().collect()})
+        if not months:
+            log.info("no trip was corrected")
+            return 0
+        in_months = reduce(Column.__or__, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
+        merged = (warehouse.where(in_months).join(updates.select("id"), "id", "left_anti")
+                  .unionByName(updates.select(*WAREHOUSE_COLUMNS)).select(*WAREHOUSE_COLUMNS).checkpoint())
+        (merged.repartition(*PARTITION_COLUMNS, F.pmod("id", F.lit(8))).write.option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(warehouse_path))
+        # A month that lost its last trip gets no new files, so it is replaced by an empty one.
+        left = {(row.year, row.month) for row in merged.select("year", "month").distinct().collect()}
+        stored = [f for f in WAREHOUSE_SCHEMA if f.name not in PARTITION_COLUMNS]
+        for year, month in set(months) - left:
+            (spark.createDataFrame([], type(WAREHOUSE_SCHEMA)(stored)).write.mode("overwrite")
+             .parquet(f"{warehouse_path.rstrip('/')}/year={year}/month={month}"))
+        count = updates.count()
+        log.info("%d trips corrected in %d months", count, len(months))
+        return count

@@ -21,7 +21,7 @@ from spokestat.operators.quality import latest_file_scan
 from spokestat.schemas import CLEAN_COLUMNS, WAREHOUSE_COLUMNS
 from spokestat.sources.per_file import replace_per_file
 from spokestat.sources.warehouse import (
-    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, stamp, staged_with_ids,
+    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, sole_writer, stamp, staged_with_ids,
     too_long_columns, with_new_ids,
 )
 
@@ -110,19 +110,20 @@ def run_daily_ingest(spark: SparkSession, raw: DataFrame, warehouse_path: str, c
     cleaned = clean_trips(raw).persist()
     try:
         write_cleaned_copies(cleaned, raw, cleaned_dir)
-        create_trip_table(spark, warehouse_path)
         # Keyed by load and replaced as a unit: a retried load does not double it, and
         # another load of the same day keeps its own rows.
         (length_quarantine(cleaned).withColumns({
             "load_date": F.to_date(F.lit(load_time)), "load": F.lit(f"{load_time:%H%M%S%f}")})
             .write.option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "load")
             .mode("overwrite").parquet(quarantine_dir))
-        warehouse = read_trip_table(spark, warehouse_path)
-        fresh = (deduplicate_trips(cleaned)
-                 .join(warehouse.select("ride_id"), "ride_id", "left_anti")
-                 .where(fits_limits()))
-        with staged_with_ids(stamp(fresh, load_time), warehouse_path, max_id(warehouse)) as rows:
-            n = append_trips(rows, warehouse_path)
+        with sole_writer(spark, warehouse_path):
+            create_trip_table(spark, warehouse_path)
+            warehouse = read_trip_table(spark, warehouse_path)
+            fresh = (deduplicate_trips(cleaned)
+                     .join(warehouse.select("ride_id"), "ride_id", "left_anti")
+                     .where(fits_limits()))
+            with staged_with_ids(stamp(fresh, load_time), warehouse_path, max_id(warehouse)) as rows:
+                n = append_trips(rows, warehouse_path)
         log.info("daily ingest appended %d rides", n)
     finally:
         cleaned.unpersist()
@@ -141,14 +142,15 @@ def run_constrained_load(spark: SparkSession, raw: DataFrame, warehouse_path: st
     Returns the number of rows inserted; raises ``LoadRejected`` (leaving the
     table unchanged) when any violation is found.
     """
-    create_trip_table(spark, warehouse_path)
-    warehouse = read_trip_table(spark, warehouse_path)
-    latest = clean_trips(latest_file_scan(raw))
-    violations = constrained_load_violations(latest, warehouse)
-    if not violations.isEmpty():
-        report = f"{warehouse_path.rstrip('/')}_rejected/{uuid.uuid4().hex}"
-        violations.write.parquet(report)
-        counts = spark.read.parquet(report).groupBy("rule").count().orderBy("rule").collect()
-        raise LoadRejected(f"load rejected: {', '.join(f'{r[0]}: {r[1]}' for r in counts)}; all violations are in {report}")
-    with staged_with_ids(stamp(latest, load_time), warehouse_path, max_id(warehouse)) as rows:
-        return append_trips(rows, warehouse_path)
+    with sole_writer(spark, warehouse_path):
+        create_trip_table(spark, warehouse_path)
+        warehouse = read_trip_table(spark, warehouse_path)
+        latest = clean_trips(latest_file_scan(raw))
+        violations = constrained_load_violations(latest, warehouse)
+        if not violations.isEmpty():
+            report = f"{warehouse_path.rstrip('/')}_rejected/{uuid.uuid4().hex}"
+            violations.write.parquet(report)
+            counts = spark.read.parquet(report).groupBy("rule").count().orderBy("rule").collect()
+            raise LoadRejected(f"load rejected: {', '.join(f'{r[0]}: {r[1]}' for r in counts)}; all violations are in {report}")
+        with staged_with_ids(stamp(latest, load_time), warehouse_path, max_id(warehouse)) as rows:
+            return append_trips(rows, warehouse_path)

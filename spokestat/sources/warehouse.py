@@ -11,10 +11,13 @@ maximum, assigned without a shuffle.
 from __future__ import annotations
 
 import logging
+import os
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,47 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _created_alone(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, also when others try at the same moment."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(file.getParent())
+    if fs.getUri().getScheme() == "file":  # Hadoop's local files check and create in two steps
+        try:
+            os.close(os.open(file.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(file, False).close()
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in str(error.java_exception):
+            raise
+        return False
+    return True
+
+
+@contextmanager
+def sole_writer(spark: SparkSession, table_path: str, wait_seconds: float = 3600) -> Iterator[None]:
+    """Keep other loads from writing the table, after waiting for one that does.
+
+    Loads compare their rides and ids with the table before they append, so only one may be
+    between the two.  The file ``<table>_writer`` stands for it.  A load whose process is
+    killed leaves the file behind; then the next ones stop with an error that names it.
+    """
+    path = f"{table_path.rstrip('/')}_writer"
+    give_up = time.monotonic() + wait_seconds
+    while not _created_alone(spark, path):
+        if time.monotonic() > give_up:
+            raise TimeoutError(f"another load is writing {table_path}; if it has died, remove {path}")
+        time.sleep(0.5)
+    try:
+        yield
+    finally:
+        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(file, False)
+
+
 def create_trip_table(spark: SparkSession, path: str) -> None:
     """Create an empty warehouse table at ``path`` unless one exists there."""
     if not table_exists(spark, path):

@@ -30,7 +30,7 @@ from spokestat.operators.cleaning import (
 from spokestat.operators.ordering import pick_first
 from spokestat.schemas import CLEAN_COLUMNS, WAREHOUSE_COLUMNS
 from spokestat.sources.warehouse import (
-    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, staged_with_ids, stamp,
+    append_trips, create_trip_table, fits_limits, max_id, read_trip_table, sole_writer, staged_with_ids, stamp,
     table_exists, with_new_ids,
 )
 
@@ -123,12 +123,14 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse_path: str, ind
 def start_stream_ingest(spark: SparkSession, live_stream: DataFrame, warehouse_path: str,
                         checkpoint: str, trigger: dict | None = None):
     """Start the ingest query; returns the ``StreamingQuery``."""
-    create_trip_table(spark, warehouse_path)
+    with sole_writer(spark, warehouse_path):
+        create_trip_table(spark, warehouse_path)
     index_path = f"{warehouse_path.rstrip('/')}_ride_index"
     rejected_path = f"{warehouse_path.rstrip('/')}_rejected_rides"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        n = ingest_batch(spark, batch, warehouse_path, index_path, rejected_path)
+        with sole_writer(spark, warehouse_path):
+            n = ingest_batch(spark, batch, warehouse_path, index_path, rejected_path)
         log.info("stream ingest batch %d appended %d rides", batch_id, n)
 
     writer = (live_stream.writeStream.foreachBatch(each_batch)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import types as T
 
 from spokestat.operators.cleaning import clean_trips
 from spokestat.plans import ingest
-from spokestat.sources.warehouse import create_trip_table, read_trip_table
+from spokestat.sources.warehouse import create_trip_table, read_trip_table, sole_writer
+from spokestat.streaming.ingest import ingest_batch, ingest_rows
 from spokestat.tables import read_table
 
 LOAD_TIME = dt.datetime(2027, 1, 5, 2, 30, tzinfo=dt.timezone.utc)
@@ -86,3 +88,32 @@ def test_load_validation_day_bounds(spark, small_dir):
     assert got.total_trips == expected > 0
     empty = ingest.load_validation(trips, dt.date(1999, 1, 1)).first()
     assert (empty.total_trips, empty.unique_start_stations, empty.avg_duration) == (0, 0, None)
+
+
+def test_overlapping_loads_repeat_no_ride_and_no_id(spark, tiny_dir, scratch):
+    raw, live = read_table(spark, tiny_dir, "rides_raw"), read_table(spark, tiny_dir, "live_rides")
+    path = os.path.join(scratch, "trips")
+    load_time = dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc)
+
+    def daily(number):
+        ingest.run_daily_ingest(spark, raw, path, os.path.join(scratch, f"cleaned{number}"), os.path.join(scratch, f"rest{number}"), load_time)
+
+    def streamed(_):
+        with sole_writer(spark, path):
+            create_trip_table(spark, path)
+            ingest_batch(spark, live, path, f"{path}_ride_index", f"{path}_rejected_rides")
+
+    with ThreadPoolExecutor(3) as pool:
+        for run in [pool.submit(job, i) for i, job in enumerate((daily, daily, streamed))]:
+            run.result()
+    stored = read_trip_table(spark, path).cache()
+    nothing = stored.limit(0)
+    expected = ingest.daily_ingest_rows(raw, nothing).select("ride_id").union(ingest_rows(live, nothing).select("ride_id")).distinct()
+    assert stored.count() == stored.select("ride_id").distinct().count() == stored.select("id").distinct().count() == expected.count()
+    assert not os.path.exists(f"{path}_writer")
+
+
+def test_a_load_left_behind_is_named(spark, scratch):
+    path = os.path.join(scratch, "trips")
+    with sole_writer(spark, path), pytest.raises(TimeoutError, match="trips_writer"), sole_writer(spark, path, wait_seconds=0):
+        pass
