@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.llm.arrow_text import bounded_batches, texts_of
+from spokestat.session import run_dir
 
 LENGTH = 400
 SPAN = 300
@@ -123,12 +124,15 @@ def repeats_in_group(surroundings: list[tuple[bytes, bytes]]) -> list[tuple[int,
 
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (core, doc_id, anchor, first, last) with the bytes before and after each anchor."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("core", "anchor", "first", "last", "crowded")).alias("wanted"))
-    # the same shuffle of the texts as in cut_repeats, so that Spark writes it once
+    lists = wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("core", F.col("doc_id").alias("owner"), "anchor", "first", "last", "crowded")).alias("wanted"))
+    # The same shuffle of the texts as in cut_repeats, so that Spark writes it once.  The id comes from the list:
+    # a filter on the texts' own id would be moved before that shuffle and make it another one.
     rows = (docs.select("doc_id", "text").join(lists, "doc_id", "left")
-            .select("doc_id", F.col("text").cast("binary").alias("bytes"), F.inline_outer("wanted")).where("core is not null"))
+            .select(F.col("text").cast("binary").alias("bytes"), F.inline_outer("wanted")).where("core is not null"))
     piece = lambda start, size: F.substring(F.col("bytes"), start + 1, size)
-    return rows.select("core", "doc_id", "anchor", "crowded", piece(F.col("first"), F.col("anchor") - F.col("first")).alias("before"),
+    return rows.select("core", F.col("owner").alias("doc_id"), "anchor", "crowded",
+                       piece(F.col("first"), F.col("anchor") - F.col("first")).alias("before"),
                        piece(F.col("anchor"), F.col("last") + LENGTH - F.col("anchor")).alias("after"))
 
 
@@ -161,15 +165,24 @@ def _window_repeats(pieces: DataFrame) -> DataFrame:
     return windows.join(repeated, "window").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
+def _repeated_anchors(docs: DataFrame) -> DataFrame:
+    """The anchors of ``docs`` that are followed by the same bytes as another one, as a written table."""
+    anchors = find_anchors(docs)
+    repeated = anchors.groupBy("core").count().where("count > 1").select("core")
+    path = run_dir(docs.sparkSession, "repeated-anchors")
+    # a table of its own, so that the join can split the rows of a passage with very many copies
+    anchors.join(repeated, "core").write.parquet(path)
+    return docs.sparkSession.read.schema(anchors.schema).parquet(path)
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end) byte ranges that together cover every passage of LENGTH bytes found twice or more."""
-    anchors = find_anchors(docs)
+    anchors = _repeated_anchors(docs)
     kinds = anchors.groupBy("core", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "anchor", "first", "last")).alias("one"))
     mixed = (kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
              .select("core", (F.col("kinds") > LARGEST_GROUP).alias("crowded")))
     pieces = _surroundings(docs, kinds.join(mixed, "core").select("core", "one.*", "crowded"))
-    # a table of its own, so that the join can split the rows of a passage with very many copies
     copied = kinds.where("copies > 1").select("core", "around").checkpoint()
     entire = (anchors.join(copied, ["core", "around"])
               .select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")))
