@@ -19,7 +19,6 @@ import re
 from array import array
 from dataclasses import dataclass, field
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.llm.arrow_text import append_columns
+from spokestat.llm.word_lattices import LONGEST, PieceTrie, segment_words
 
 # Pieces write a space as this character.  Where a text holds the character itself, the
 # lattice holds a surrogate, which no text or piece has, and the character's bytes are spelt.
@@ -44,15 +44,6 @@ HELD_ENTRIES = 64
 KEPT_LATTICE = 256
 
 
-class WordOptions(NamedTuple):
-    """The likeliest segmentation of a word, and what each further one loses against it; ids are packed."""
-
-    score: float
-    ids: bytes
-    next_loss: float
-    others: list[tuple[float, bytes]]
-
-
 @dataclass
 class PieceModel:
     """Piece scores (log probabilities), ids and texts of one vocabulary.
@@ -67,8 +58,8 @@ class PieceModel:
     byte_score: float
     words: re.Pattern
     longest_piece: int
-    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    remembered_options: dict[int, dict[str, WordOptions]] = field(default_factory=dict)
+    trie: PieceTrie
+    remembered: dict[int, dict[str, tuple]] = field(default_factory=dict)
 
     def words_of(self, text: str) -> list[str]:
         """The words with the spaces before them marked; a literal mark is set apart, to be spelt in bytes."""
@@ -129,44 +120,41 @@ class PieceModel:
                 heap = heapq.nsmallest(count, heap)
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of the likeliest segmentation."""
-        ids: list[int] = []
-        known = self.remembered
-        for word in self.words_of(text):
-            found = known.get(word)
-            if found is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                found = known[word] = tuple(self.segmentations(word, 1)[0][1])
-            ids += found
-        return ids
-
-    def _options(self, word: str, count: int) -> WordOptions:
-        (score, ids), *others = self.segmentations(word, count)
-        losses = [(score - other, array("i", numbers).tobytes()) for other, numbers in others]
-        return WordOptions(score, array("i", ids).tobytes(), losses[0][0] if losses else math.inf, losses)
-
-    def encode_nbest(self, text: str, count: int) -> list[tuple[float, np.ndarray]]:
-        """The ``count`` likeliest segmentations of the whole text, as (score, ids), best first."""
-        known, words = self.remembered_options.setdefault(count, {}), []
-        for word in self.words_of(text):
-            options = known.get(word)
-            if options is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                options = known[word] = self._options(word, count)
-            words.append(options)
+    def _options(self, word: str, count: int) -> tuple:
+        """The segmentations of one word, in the form of ``segment_words``."""
+        (best, ids), *others = self.segmentations(word, count)
+        others += [(-math.inf, [])] * (count - 1 - len(others))
+        pairs = [(best, ids), *[(best - score, other) for score, other in others]]
+        return tuple(part for value, numbers in pairs for part in (value, array("i", numbers).tobytes()))
+
+    def encode_nbest(self, texts: list[str], count: int) -> list[list[tuple[float, np.ndarray]]]:
+        """For each text its ``count`` likeliest segmentations as (score, ids), best first."""
+        known, split = self.remembered.setdefault(count, {}), [self.words_of(text) for text in texts]
+        needed = set().union(*split)
+        new = needed.difference(known)
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = needed
+        known.update(segment_words(self.trie, [word for word in new if len(word) <= LONGEST], count))
+        known.update([(word, self._options(word, count)) for word in new if word not in known])
+        return [self._combined([known[word] for word in words], count) for words in split]
+
+    def _combined(self, words: list[tuple], count: int) -> list[tuple[float, np.ndarray]]:
+        """The likeliest segmentations of a text from those of its words."""
+        best, parts = sum([options[0] for options in words]), [options[1] for options in words]
+        if count == 1:
+            return [(best, np.frombuffer(b"".join(parts), np.int32))]
         # A combination with a change that count - 1 single changes beat is beaten by them and by the best one,
         # so only the count - 1 words with the cheapest changes can differ from the best.
-        losses = np.fromiter((options.next_loss for options in words), float, len(words))
+        losses = np.array([options[2] for options in words])
         cheapest = np.argpartition(losses, count - 1)[:count - 1] if len(words) >= count else np.arange(len(words))
-        changes = sorted((loss, at, ids) for at in cheapest.tolist() for loss, ids in words[at].others)[:count - 1]
+        changes = sorted((words[at][i], at, words[at][i + 1]) for at in cheapest.tolist()
+                         for i in range(2, 2 * count, 2) if words[at][i] < math.inf)[:count - 1]
         beams: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for loss, at, ids in changes:
             beams += [(lost + loss, chosen | {at: ids}) for lost, chosen in beams if at not in chosen]
             beams = heapq.nsmallest(count, beams, key=lambda beam: beam[0])
-        best, parts, found = sum(options.score for options in words), [options.ids for options in words], []
+        found = []
         for lost, chosen in beams:
             changed = parts.copy() if chosen else parts
             for at, ids in chosen.items():
@@ -202,7 +190,7 @@ def load_pieces(content: bytes) -> PieceModel:
     for piece in list(edges):
         for end in range(1, len(piece)):
             edges.setdefault(piece[:end])
-    return PieceModel(edges, texts, byte_ids, byte_score, word_pattern(joined), max(map(len, edges)))
+    return PieceModel(edges, texts, byte_ids, byte_score, word_pattern(joined), max(map(len, edges)), PieceTrie.of(edges))
 
 
 def word_pattern(joined: set[str]) -> re.Pattern:
@@ -220,8 +208,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(texts: list[bytes]) -> dict[str, list]:
-        encode = load_pieces(content.value).encode
-        return {"pieces": [encode(text.decode()) for text in texts]}
+        encoded = load_pieces(content.value).encode_nbest([text.decode() for text in texts], 1)
+        return {"pieces": [ids for (_, ids), in encoded]}
 
     return append_columns(docs, "pieces array<int>", compute)
 
@@ -235,9 +223,8 @@ def encode_texts_nbest(docs: DataFrame, model_file: str, count: int) -> DataFram
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(texts: list[bytes]) -> dict[str, list]:
-        encode = load_pieces(content.value).encode_nbest
-        return {"segmentations": [[{"score": score, "pieces": ids} for score, ids in encode(text.decode(), count)]
-                                  for text in texts]}
+        encoded = load_pieces(content.value).encode_nbest([text.decode() for text in texts], count)
+        return {"segmentations": [[{"score": score, "pieces": ids} for score, ids in found] for found in encoded]}
 
     return append_columns(docs, "segmentations array<struct<score: double, pieces: array<int>>>", compute)
 

@@ -1,12 +1,17 @@
 """Corpus operators against brute force on small texts, odd rows included."""
 
 import itertools
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokestat.llm import chat, decontamination, line_dedup, quality_rules, sentence_pieces, simhash, substring_dedup, toxicity, url_filter
+from spokestat.llm import (
+    chat, decontamination, line_dedup, quality_rules, sentence_pieces, simhash, substring_dedup, toxicity, url_filter,
+    word_lattices,
+)
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
 DOCS = "doc_id long, text string, n_words string"
@@ -128,11 +133,32 @@ def test_conversations_read_back_as_given(spark):
 def test_pieces_decode_to_the_text_and_come_in_order_of_score():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = sentence_pieces.load_pieces(file.read())
-    for text in ("", "  two  spaces\n\n", "▁ and 😀", "x" * 700 + " " * 300):
-        assert model.decode(model.encode(text)) == text
-    best = model.encode_nbest("thinking aloud", 6)
+    texts = ["", "  two  spaces\n\n", "▁ and 😀", "x" * 700 + " " * 300, "thinking aloud"]
+    likeliest = [ids.tolist() for (_, ids), in model.encode_nbest(texts, 1)]
+    assert [model.decode(ids) for ids in likeliest] == texts
+    best = model.encode_nbest(texts, 6)[-1]
     assert [s for s, _ in best] == sorted((s for s, _ in best), reverse=True)
-    assert best[0][1].tolist() == model.encode("thinking aloud") and len({tuple(ids) for _, ids in best}) == 6
+    assert best[0][1].tolist() == likeliest[-1] and len({tuple(ids) for _, ids in best}) == 6
+
+
+def test_blocks_of_words_get_the_best_of_all_their_segmentations():
+    """A made-up vocabulary and made-up words, against every way of cutting each word."""
+    rng = random.Random(5)
+    edges = {"".join(rng.choices("abc", k=rng.randint(2, 5))): None for _ in range(40)} | dict.fromkeys("abc")
+    edges = {piece: (-rng.randint(1, 40) / 4, [number]) for number, piece in enumerate(edges)}
+    trie = word_lattices.PieceTrie.of(edges | {p[:n]: edges.get(p[:n]) for p in edges for n in range(1, len(p))})
+    words = ["".join(rng.choices("abc", k=rng.randint(1, 11))) for _ in range(300)] + ["abxa", "a"]
+    found = dict(word_lattices.segment_words(trie, words, 4))
+    assert set(found) == set(words) - {"abxa"}  # no piece for x
+    for word, (best, first, *others) in found.items():
+        cuts = [[0, *inner, len(word)] for n in range(len(word)) for inner in itertools.combinations(range(1, len(word)), n)]
+        ways = [[edges.get(word[a:b]) for a, b in itertools.pairwise(cut)] for cut in cuts]
+        scores = sorted((sum(piece[0] for piece in way) for way in ways if all(way)), reverse=True)[:4]
+        got = [best, *[best - loss for loss in others[::2]]]
+        assert got == pytest.approx(scores + [-math.inf] * (4 - len(scores)))
+        ids = {packed for packed in (first, *others[1::2]) if packed}
+        assert len(ids) == len(scores)
+        assert {"".join(list(edges)[i] for i in memoryview(packed).cast("i")) for packed in ids} == {word}
 
 
 def test_long_runs_without_blanks_get_their_likeliest_pieces(monkeypatch):
