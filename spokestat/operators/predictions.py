@@ -8,7 +8,7 @@ aggregates of absolute error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.functions.features import absolute_error, within_tolerance
@@ -92,3 +92,42 @@ def orphan_predictions(log: DataFrame, warehouse: DataFrame, live: DataFrame) ->
     return (log.join(known, "ride_id", "left_anti")
                .groupBy("ride_id", "model_version")
                .agg(F.count(F.lit(1)).alias("rows"), F.min("predicted_at").alias("first_predicted_at")))
+
+
+# Upper ends of the distance bands in km; longer rides are in the last band.
+DISTANCE_BANDS = ((1, "0-1"), (2, "1-2"), (4, "2-4"), (8, "4-8"))
+FARTHEST_BAND = "8+"
+
+
+def _bands_of_rides(features: DataFrame) -> DataFrame:
+    """(ride_id, bands): the distinct (feature, band) of each ride, which the number of bands bounds."""
+    distance = F.when(F.col("distance").isNull(), F.lit(None))
+    for end, name in DISTANCE_BANDS:
+        distance = distance.when(F.col("distance") < end, F.lit(name))
+    values = {"hour_of_day": F.col("hour_of_day").cast("string"), "day_of_week": F.col("day_of_week").cast("string"),
+              "distance": distance.otherwise(F.lit(FARTHEST_BAND))}
+    each = F.array(*[F.struct(F.lit(name).alias("feature"), band.alias("band")) for name, band in values.items()])
+    return (features.select("ride_id", F.explode(each).alias("one"))
+                    .groupBy("ride_id").agg(F.collect_set("one").alias("bands")))
+
+
+def model_drift_by_feature(log: DataFrame, features: DataFrame) -> DataFrame:
+    """Error of the latest predictions by hour, weekday and distance band, and its change from the version before.
+
+    ``features`` (ride_id, hour_of_day, day_of_week, distance) may hold a ride several times: it
+    counts once in each of its bands.  Rides without features or with a null value have band null.
+    """
+    latest = latest_prediction_per_ride(log).where(F.col("ride_duration").isNotNull())
+    unknown = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(None).cast("string").alias("band"))
+                        for name in ("hour_of_day", "day_of_week", "distance")])
+    error = F.col("predicted_duration") - F.col("ride_duration")
+    drift = (latest.join(_bands_of_rides(features), "ride_id", "left")
+             .select("model_version", error.alias("error"), F.inline(F.coalesce("bands", unknown)))
+             .groupBy("model_version", "feature", "band")
+             .agg(F.count(F.lit(1)).alias("rides"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+                  F.avg("error").alias("mean_signed_error")))
+    # Every version has a row for each feature, so these few rows number all versions.
+    numbered = drift.withColumn("version", F.dense_rank().over(Window.partitionBy("feature").orderBy("model_version")))
+    earlier = Window.partitionBy("feature", "band").orderBy("version").rangeBetween(-1, -1)
+    change = F.col("mean_absolute_error") - F.max("mean_absolute_error").over(earlier)
+    return numbered.withColumn("error_change", change).drop("version")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from spokestat.streaming.live_sql import STREAM_FEATURES_SQL
+
 _COLS = ("ride_id, start_station_id, end_station_id, ride_duration, predicted_duration, "
          "model_version, batch_id, predicted_at, writer")
 
@@ -107,3 +109,26 @@ SELECT bike_trips.ride_id, created_at,
 FROM bike_trips JOIN ({_TRIP_FEATURES}) f ON f.ride_id = bike_trips.ride_id
 WHERE bike_trips.ride_id NOT IN (SELECT ride_id FROM duration_predictions WHERE model_version = 'rf-2026.02')
 """
+
+# Error by feature band and model version, with the change from the version before.
+MODEL_DRIFT_BY_FEATURE_SQL = f"""
+WITH latest AS (SELECT * FROM ({LATEST_PREDICTION_PER_RIDE_SQL}) WHERE ride_duration IS NOT NULL),
+versions AS (SELECT model_version, lag(model_version) OVER (ORDER BY model_version) AS earlier
+             FROM (SELECT DISTINCT model_version FROM latest)),
+features AS (SELECT ride_id, hour_of_day, day_of_week, distance FROM ({_TRIP_FEATURES})
+             UNION ALL SELECT ride_id, hour_of_day, day_of_week, distance FROM ({STREAM_FEATURES_SQL})),
+rides AS (SELECT model_version, latest.ride_id, predicted_duration - latest.ride_duration AS error,
+                 hour_of_day, day_of_week, distance
+          FROM latest LEFT JOIN features ON features.ride_id = latest.ride_id),
+bands AS (SELECT DISTINCT model_version, ride_id, error, 'hour_of_day' AS feature, CAST(hour_of_day AS VARCHAR) AS band FROM rides
+          UNION ALL SELECT DISTINCT model_version, ride_id, error, 'day_of_week', CAST(day_of_week AS VARCHAR) FROM rides
+          UNION ALL SELECT DISTINCT model_version, ride_id, error, 'distance',
+                 CASE WHEN distance < 1 THEN '0-1' WHEN distance < 2 THEN '1-2' WHEN distance < 4 THEN '2-4'
+                      WHEN distance < 8 THEN '4-8' WHEN distance >= 8 THEN '8+' END FROM rides),
+drift AS (SELECT model_version, feature, band, count(*) AS rides, avg(abs(error)) AS mean_absolute_error,
+                 avg(error) AS mean_signed_error FROM bands GROUP BY ALL)
+SELECT drift.*, drift.mean_absolute_error - before.mean_absolute_error AS error_change
+FROM drift JOIN versions USING (model_version)
+LEFT JOIN drift before ON before.model_version = versions.earlier AND before.feature = drift.feature
+                      AND before.band IS NOT DISTINCT FROM drift.band
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokestat.ml.duration_model import load_model
+from spokestat.ml.features import trip_features
+from spokestat.operators import predictions
 from spokestat.plans.scoring import DEFAULT_VERSION, model_for
 from spokestat.streaming import audit, dedup, event_time, ingest, scoring
 from spokestat.streaming.features import stream_features as _features
@@ -72,3 +74,11 @@ def stream_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.ingest_rows(_live(spark, sf_dir), read_table(spark, sf_dir, "bike_trips"))
+
+
+def model_drift_by_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Error of every model version by hour, weekday and distance, over warehouse and live rides."""
+    columns = ["ride_id", "hour_of_day", "day_of_week", "distance"]
+    features = (trip_features(read_table(spark, sf_dir, "bike_trips")).select(columns)
+                .unionByName(_features(_live(spark, sf_dir)).select(columns)))
+    return predictions.model_drift_by_feature(read_table(spark, sf_dir, "duration_predictions"), features)

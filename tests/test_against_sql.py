@@ -86,6 +86,7 @@ def test_matches_sql_on_odd_rows(spark, name):
 
 LIVE_CASES = {
     "stream_features": (live.stream_features, live_sql.STREAM_FEATURES_SQL),
+    "model_drift_by_feature": (live.model_drift_by_feature, predictions_sql.MODEL_DRIFT_BY_FEATURE_SQL),
     "stream_rejects": (live.stream_rejects, live_sql.STREAM_REJECTS_SQL),
     "stream_station_summary": (live.stream_station_summary, live_sql.STREAM_STATION_SUMMARY_SQL),
     "stream_accuracy_windows": (live.stream_accuracy_windows, live_sql.STREAM_ACCURACY_WINDOWS_SQL),

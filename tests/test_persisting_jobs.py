@@ -12,6 +12,7 @@ from spokestat.operators.stations import station_dimension, station_dimension_me
 from spokestat.operators.cleaning import clean_trips, deduplicate_trips
 from spokestat.plans import queries
 from spokestat.plans.ingest import write_cleaned_copies
+from spokestat.plans.trip_files import load_trip_files, stored_trip_files
 from spokestat.schemas import TRIP_COLUMNS
 from spokestat.sources.catalog import current_version, read_station_catalog, replace_station_catalog
 from spokestat.sources.csv_lines import load_csv_lines
@@ -29,6 +30,23 @@ def test_csv_lines_load_twice_without_duplicates(spark, tiny_dir, scratch):
     assert spark.read.parquet(ok).count() == n > 0
 
 
+def test_the_last_delivery_of_a_trip_file_decides_what_is_stored(spark, scratch):
+    # made-up deliveries of two files; the second trip ends before it starts
+    header = ",".join(TRIP_COLUMNS)
+    trip, backwards = (f"R1,classic_bike,2026-01-05 10:00:00,2026-01-05 {end}:00,Ash,A,Birch,B,1,1,1,1,member"
+                       for end in ("10:20", "09:00"))
+
+    def load(**files):
+        rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate((header, *lines), 1)]
+        load_trip_files(spark.createDataFrame(rows, "file_name string, line_number bigint, line string"), scratch)
+        return {r[0]: tuple(r[1:]) for r in stored_trip_files(spark, scratch).collect()}
+
+    assert load(a=[trip, backwards, "cut,short"], b=[trip]) == {"a": (2, 1, 20.0, 1), "b": (1, 1, 20.0, 0)}
+    for _ in range(2):
+        assert load(a=[trip, trip]) == {"a": (2, 2, 40.0, 0), "b": (1, 1, 20.0, 0)}
+    assert load(a=[], b=["cut,short"]) == {"a": (0, 0, 0.0, 0), "b": (0, 0, 0.0, 1)}
+
+
 def test_a_corrected_file_leaves_no_earlier_rows_or_rejects(spark, scratch):
     # made-up deliveries: the first has a line with too few fields, the second is clean, the third empty
     header = ",".join(TRIP_COLUMNS)
