@@ -9,15 +9,15 @@ from spokestat.functions.features import trip_distance_km, weekday_number
 from spokestat.schemas import FEATURE_COLUMNS
 
 
-def trip_features(trips: DataFrame) -> DataFrame:
-    """Project warehouse trips onto the label and the four model features."""
+def trip_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project warehouse trips onto the label and the four model features, passing the columns ``keep`` through."""
     return trips.select(
         "ride_id", "start_station_id", "end_station_id",
         F.col("trip_duration_minutes").alias("ride_duration"),
         F.hour("started_at").alias("hour_of_day"),
         weekday_number("started_at").alias("day_of_week"),
         F.month("started_at").alias("month"),
-        trip_distance_km().alias("distance"))
+        trip_distance_km().alias("distance"), *keep)
 
 
 def features_present():

@@ -102,12 +102,11 @@ FROM f, s
 """
 
 # Warehouse trips not yet scored by rf-2026.02.
-UNSCORED_RIDES_SQL = f"""
-SELECT bike_trips.ride_id, created_at,
-       (f.hour_of_day IS NOT NULL AND f.day_of_week IS NOT NULL AND f.month IS NOT NULL
-        AND f.distance IS NOT NULL) AS scorable
-FROM bike_trips JOIN ({_TRIP_FEATURES}) f ON f.ride_id = bike_trips.ride_id
-WHERE bike_trips.ride_id NOT IN (SELECT ride_id FROM duration_predictions WHERE model_version = 'rf-2026.02')
+UNSCORED_RIDES_SQL = """
+SELECT ride_id, created_at,
+       (started_at IS NOT NULL AND start_lat + end_lat + start_lng + end_lng IS NOT NULL) AS scorable
+FROM bike_trips
+WHERE ride_id NOT IN (SELECT ride_id FROM duration_predictions WHERE model_version = 'rf-2026.02')
 """
 
 # Error by feature band and model version, with the change from the version before.

@@ -127,10 +127,8 @@ def unscored_rides(spark: SparkSession, sf_dir: str, model_version: str = "rf-20
     trips = read_table(spark, sf_dir, "bike_trips")
     done = (read_table(spark, sf_dir, "duration_predictions")
             .where(F.col("model_version") == model_version).select("ride_id"))
-    feats = _trip_features(trips).select("ride_id", features_present().alias("scorable"))
-    return (trips.select("ride_id", "created_at").join(done, "ride_id", "left_anti")
-                 .join(feats, "ride_id", "inner")
-                 .select("ride_id", "created_at", "scorable"))
+    return (_trip_features(trips, keep=("created_at",)).join(done, "ride_id", "left_anti")
+            .select("ride_id", "created_at", features_present().alias("scorable")))
 
 
 def prediction_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
