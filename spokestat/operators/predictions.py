@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokestat.functions.digests import row_digest
 from spokestat.functions.features import absolute_error, within_tolerance
 from spokestat.schemas import PREDICTION_COLUMNS
 
@@ -81,7 +82,7 @@ def prediction_replays(log: DataFrame) -> DataFrame:
     """Prediction groups written more than once, with their distinct contents."""
     return (log.groupBy("writer", "batch_id", "model_version", "ride_id")
                .agg(F.count(F.lit(1)).alias("copies"),
-                    F.count_distinct(F.struct(*PREDICTION_COLUMNS)).alias("distinct_rows"))
+                    F.count_distinct(row_digest(log, PREDICTION_COLUMNS)).alias("distinct_rows"))
                .where(F.col("copies") > 1))
 
 

@@ -1,8 +1,8 @@
 """Data-quality reports over raw trip deliveries.
 
-All reports are single aggregations over the raw rows, with the cleaner's
-rules evaluated as flags instead of filters, so every rule is counted in the
-same scan.
+The cleaner's rules are evaluated as flags instead of filters, so every rule
+is counted in the same scan.  Repeats are counted over digests of the rows,
+first by identical copies, which keeps the tasks that read large files small.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokestat.functions.digests import row_digest
 from spokestat.functions.features import duration_minutes_exact
 from spokestat.functions.missing import null_if_missing
 from spokestat.functions.once import with_columns_once
@@ -49,6 +50,26 @@ def _too_long() -> Column:
     return out
 
 
+def _repeat_counts(raw: DataFrame) -> DataFrame:
+    """One row: all rows, and how many repeat a ride_id or a whole row."""
+    copies = (raw.select(null_if_missing("ride_id").alias("_ride_id"), row_digest(raw, RAW_COLUMNS).alias("_row"))
+                 .groupBy("_ride_id", "_row").agg(F.count(F.lit(1)).alias("_copies")))
+    total = F.coalesce(F.sum("_copies"), F.lit(0))
+    with_id = F.coalesce(F.sum(F.when(F.col("_ride_id").isNotNull(), F.col("_copies"))), F.lit(0))
+    return copies.agg(
+        total.alias("total"),
+        (with_id - F.count_distinct("_ride_id")).alias("repeated_ride_id"),
+        (total - F.count(F.lit(1))).alias("exact_repeat"),
+    )
+
+
+def _rule_rows(counts: DataFrame) -> DataFrame:
+    """One row per rule from the one row of counts."""
+    rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failed_rows"))
+                     for r in counts.columns if r != "total"])
+    return counts.select(F.inline(rows), F.col("total").alias("total_rows"))
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """Rows failing each data-quality rule, with the share of all rows."""
     f = with_rule_flags(raw)
@@ -64,20 +85,15 @@ def quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("_end_station").isNull()).alias("missing_end_station"),
         F.count_if(F.col("_duration") <= 0).alias("non_positive_duration"),
         F.count_if(null_coords).alias("null_coordinates"),
-        (F.count("_ride_id") - F.count_distinct("_ride_id")).alias("repeated_ride_id"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*RAW_COLUMNS))).alias("exact_repeat"),
         F.count_if(~F.coalesce(F.col("member_casual").isin("member", "casual"), F.lit(False)))
          .alias("unknown_rider_type"),
         F.count_if(_too_long()).alias("too_long"),
         F.count_if(~F.col("_kept")).alias("dropped_by_cleaning"),
     )
-    rules = [c for c in counts.columns if c != "total"]
-    rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failed_rows"))
-                     for r in rules])
-    return (counts.select(F.inline(rows), F.col("total").alias("total_rows"))
-                  .withColumn("failed_share",
-                              F.when(F.col("total_rows") > 0,
-                                     F.col("failed_rows") / F.col("total_rows"))))
+    return (_rule_rows(counts).unionByName(_rule_rows(_repeat_counts(raw)))
+            .withColumn("failed_share",
+                        F.when(F.col("total_rows") > 0,
+                               F.col("failed_rows") / F.col("total_rows"))))
 
 
 def check_quality(report: DataFrame, thresholds: dict[str, float]) -> DataFrame:
