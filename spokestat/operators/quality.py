@@ -1,8 +1,9 @@
 """Data-quality reports over raw trip deliveries.
 
 The cleaner's rules are evaluated as flags instead of filters, so every rule
-is counted in the same scan.  Repeats are counted over digests of the rows,
-first by identical copies, which keeps the tasks that read large files small.
+is counted in the same scan.  Repeats and versions are counted over digests of
+the rows, first by identical copies, which keeps the tasks that read large
+files small.
 """
 
 from __future__ import annotations
@@ -130,15 +131,20 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
 
 def conflicting_ride_versions(raw: DataFrame) -> DataFrame:
     """Rides delivered with at least two different contents."""
+    copies = (raw.where(F.col("ride_id").isNotNull())
+                 .select("ride_id", row_digest(raw, TRIP_COLUMNS).alias("_version"), "source_file", "file_modified_at")
+                 .groupBy("ride_id", "_version", "source_file", "file_modified_at")
+                 .agg(F.count(F.lit(1)).alias("_copies")))
+    # A ride needs two different deliveries to have two versions; most have one and are done here.
+    several = copies.groupBy("ride_id").count().where(F.col("count") > 1)
     file_at = F.struct("file_modified_at", "source_file")
-    return (raw.where(F.col("ride_id").isNotNull())
-               .groupBy("ride_id").agg(
-                   F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("versions"),
-                   F.count(F.lit(1)).alias("rows"),
-                   F.count_distinct("source_file").alias("files"),
-                   F.min(file_at)["source_file"].alias("first_file"),
-                   F.max(file_at)["source_file"].alias("last_file"))
-               .where(F.col("versions") >= 2))
+    return (copies.join(several, "ride_id", "left_semi").groupBy("ride_id").agg(
+                F.count_distinct("_version").alias("versions"),
+                F.sum("_copies").alias("rows"),
+                F.count_distinct("source_file").alias("files"),
+                F.min(file_at)["source_file"].alias("first_file"),
+                F.max(file_at)["source_file"].alias("last_file"))
+            .where(F.col("versions") >= 2))
 
 
 def latest_file_scan(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from spokestat.operators.predictions import prediction_replays
-from spokestat.operators.quality import RAW_COLUMNS, quality_report
+from spokestat.operators.quality import RAW_COLUMNS, conflicting_ride_versions, quality_report
 from spokestat.schemas import RAW_TRIP_SCHEMA
 
 SCHEMA = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in RAW_TRIP_SCHEMA), "source_file string", "file_modified_at timestamp"])
@@ -40,7 +40,15 @@ def test_report_of_no_rows(spark):
     assert all((r["failed_rows"], r["total_rows"], r["failed_share"]) == (0, 0, None) for r in rows)
 
 
-@pytest.mark.parametrize("report", [quality_report])
+def test_versions_of_a_ride(spark):
+    later = {"source_file": "b.csv", "file_modified_at": dt.datetime(2025, 3, 1)}
+    found = conflicting_ride_versions(raw_trips(
+        spark, {}, {}, later | {"end_station_name": None}, later | {"end_station_name": "-"},
+        {"ride_id": "same"}, later | {"ride_id": "same", "start_lat": -0.0}, {"ride_id": None}, {"ride_id": None, "end_lat": 9.0}))
+    assert [tuple(r) for r in found.collect()] == [("A", 3, 4, 2, "a.csv", "b.csv")]
+
+
+@pytest.mark.parametrize("report", [quality_report, conflicting_ride_versions])
 def test_tasks_do_not_hold_whole_rows(spark, report):
     plan = report(raw_trips(spark, {}))._jdf.queryExecution().executedPlan().toString()
     holding = [line for line in plan.splitlines() if "keys=[" in line or "Exchange hash" in line or "Expand" in line]
