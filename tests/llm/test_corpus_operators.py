@@ -176,6 +176,31 @@ def test_long_runs_without_blanks_get_their_likeliest_pieces(monkeypatch):
     assert [score for score, _ in model.segmentations(word, 4)] == pytest.approx([score for score, _ in found])
 
 
+def test_only_words_that_can_change_are_searched_for_more_than_their_best(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = sentence_pieces.load_pieces(file.read())
+    texts = [" ".join(f"{word}{i}ing" for i, word in enumerate(WORDS)), "thinking aloud"]  # made-up words
+    searched = []
+    monkeypatch.setattr(sentence_pieces, "segment_words", lambda trie, words, count: searched.extend(words) or
+                        word_lattices.segment_words(trie, words, count))
+    found = model.encode_nbest(texts, 3)
+    assert 0 < len(searched) <= 2 * len(texts)
+    for text, best in zip(texts, found, strict=True):
+        beams = [0.0]
+        for word in model.words_of(text):
+            beams = sorted((a + b for a in beams for b, _ in model.segmentations(word, 3)), reverse=True)[:3]
+        assert [score for score, _ in best] == pytest.approx(beams)
+        assert {model.decode(ids) for _, ids in best} == {text}
+
+
+def test_missing_pieces_decode_to_a_missing_text(spark):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = sentence_pieces.encode_texts(spark.createDataFrame([(1, "é ▁ 😀"), (2, "")], "doc_id long, text string"), model_file)
+    docs = docs.drop("text").union(spark.createDataFrame([(3, None)], "doc_id long, pieces array<int>"))
+    found = {r["doc_id"]: r["text"] for r in sentence_pieces.decode_pieces(docs, model_file).collect()}
+    assert found == {1: "é ▁ 😀", 2: "", 3: None}
+
+
 def test_measures_of_odd_texts(spark, docs):
     extra = spark.createDataFrame([(70, "a b c a b c\nx $\nx $\n ", "c")], DOCS)
     rows = {r["doc_id"]: r for r in quality_rules.judge_quality(docs.union(extra), [0.0] * 2 * quality_rules.BUCKETS).collect()}
